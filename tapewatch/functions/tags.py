@@ -30,8 +30,8 @@ QUANTITY_PATTERN = "[0-9]+"
 PRICE_PATTERN = r"[0-9]*\.*[0-9]*"
 SIDE_PATTERN = "[0-9A-Z]"
 
-# Any non-empty field value.
-ANY_VALUE = "[^|]+"
+# Any field value (an empty one reads as absent).
+ANY_VALUE = "[^|]*"
 DIGITS = "[0-9]+"
 
 # Message type codes and the names the decoder gives them.

@@ -44,3 +44,15 @@ def epoch_micros(ts: Column | str) -> Column:
 def from_epoch_micros(us: Column | str) -> Column:
     """Inverse of `epoch_micros`: TIMESTAMP_NTZ from microseconds."""
     return F.timestamp_add("MICROSECOND", _as_col(us), F.expr(EPOCH_NTZ))
+
+
+def truncate_micros(ts: Column | str, unit_us: int) -> Column:
+    """TIMESTAMP_NTZ truncated down to a multiple of `unit_us` microseconds
+    since the epoch (a minute is 60_000_000), without any zone."""
+    us = epoch_micros(ts)
+    return from_epoch_micros(F.floor(us / F.lit(unit_us)) * F.lit(unit_us))
+
+
+def to_minute(ts: Column | str) -> Column:
+    """The calendar minute a zoneless timestamp falls in."""
+    return truncate_micros(ts, 60_000_000)

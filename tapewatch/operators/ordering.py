@@ -78,3 +78,24 @@ def running_max_in_order(df: DataFrame, keys: list[str], order_col: str, value_c
     out = b.withColumn("_local_max", F.max(value_col).over(local)).join(carried, ["_key", "_bk"])
     out = out.withColumn(out_col, F.greatest("_local_max", "_carry"))
     return out.drop("_key", "_bk", "_local_max", "_carry")
+
+
+def rank_within(df: DataFrame, keys: list[str], order_cols: list[Column], bucket: Column,
+                name: str = "rank") -> DataFrame:
+    """Add `name`: 1-based position of each row within `keys` in the order
+    of `order_cols` (which should make rows unique within a key).
+
+    `bucket` must never decrease along that order (a time truncated to the
+    minute, a text prefix, ...). Each (key, bucket) numbers its own rows and
+    adds the row count of the key's earlier buckets, taken from a table with
+    one row per (key, bucket), so a large key spreads over many tasks.
+    """
+    b = _bucketed(df, keys, bucket)
+    local = F.row_number().over(Window.partitionBy("_key", "_bk").orderBy(*order_cols))
+    counts = b.groupBy("_key", "_bk").agg(F.count("*").alias("_rows"))
+    offsets = counts.select("_key", "_bk", F.coalesce(F.sum("_rows").over(
+        Window.partitionBy("_key").orderBy("_bk")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    out = b.withColumn("_local", local).join(offsets, ["_key", "_bk"])
+    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+    return out.drop("_key", "_bk", "_local", "_offset")
