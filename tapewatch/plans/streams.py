@@ -144,8 +144,3 @@ def stream_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(pumps.start_session_stats(spark, tables_dir, p["sink"], p["checkpoint"],
                                    available_now=True, name_glob=RECORDS_FILE))
     return pumps.read_session_stats(spark, p["sink"])
-
-
-def stream_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Placeholder replaced below once the log-shipping pump exists."""
-    raise NotImplementedError

@@ -64,25 +64,28 @@ def lines_in_folder(lines: DataFrame, folder: str, name_glob: str,
             .where(F.col("file_name").rlike(glob_to_regex(name_glob, star_crosses_slash=False))))
 
 
-def read_log_files(spark: SparkSession, folder: str, name_glob: str = "fix.log.*",
-                   line_numbers: bool = True) -> DataFrame:
-    """Read every file in `folder` whose name matches `name_glob`.
+def local_path(uri: Column | str) -> Column:
+    """A file URI as a plain path (`file:/tmp/x` becomes `/tmp/x`)."""
+    c = F.col(uri) if isinstance(uri, str) else uri
+    return F.regexp_replace(c, "^file:(//)?", "")
+
+
+def with_file_metadata(raw: DataFrame) -> DataFrame:
+    """Text rows with their file's URI, name and block offset."""
+    return raw.select(F.col("_metadata.file_path").alias("_uri"),
+                      F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_block_start").alias("_block"), "value")
 
-    Returns `path, file_name, line_number, value`. Files are split into
-    blocks as usual; line numbers come from per-block line counts turned
-    into per-file offsets (a small aggregate), so no file is funnelled
-    through one task.
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """`path, file_name, line_number, value` for rows from `with_file_metadata`.
+
+    A file is split into blocks as usual; each block numbers its own rows
+    in read order, and per-block counts turned into per-file offsets (a
+    table with one row per block) give the line numbers, so no file is
+    funnelled through one task.
     """
-    reader = spark.read.options(**RAW_LOCAL_FS_OPTIONS).option("pathGlobFilter", name_glob)
-    raw = reader.text(folder).select(
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        "value")
-    raw = raw.withColumn("path", F.regexp_replace("_uri", "^file:(//)?", ""))
-    if not line_numbers:
-        return raw.select("path", "file_name", "value")
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     in_block = Window.partitionBy("_uri", "_block").orderBy("_pos")
     numbered = raw.withColumn("_n", F.row_number().over(in_block))
     blocks = numbered.groupBy("_uri", "_block").agg(F.count("*").alias("_rows"))
@@ -92,6 +95,28 @@ def read_log_files(spark: SparkSession, folder: str, name_glob: str = "fix.log.*
             Window.partitionBy("_uri").orderBy("_block")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = numbered.join(offsets.select("_uri", "_block", "_offset"), ["_uri", "_block"])
-    return out.select("path", "file_name",
+    return out.select(local_path("_uri").alias("path"), "file_name",
                       (F.col("_offset") + F.col("_n")).cast("long").alias("line_number"),
                       "value")
+
+
+def log_file_reader(spark: SparkSession, name_glob: str, recursive: bool = False, stream=False):
+    """A text reader (batch or streaming) for log files matching `name_glob`."""
+    reader = spark.readStream if stream else spark.read
+    reader = reader.options(**RAW_LOCAL_FS_OPTIONS).option("pathGlobFilter", name_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader
+
+
+def read_log_files(spark: SparkSession, folder: str, name_glob: str = "fix.log.*",
+                   line_numbers: bool = True, recursive: bool = False) -> DataFrame:
+    """Read every file in `folder` whose name matches `name_glob`.
+
+    Returns `path, file_name, line_number, value` (without line numbers
+    when `line_numbers` is false, which skips the numbering shuffle).
+    """
+    raw = with_file_metadata(log_file_reader(spark, name_glob, recursive).text(folder))
+    if not line_numbers:
+        return raw.select(local_path("_uri").alias("path"), "file_name", "value")
+    return number_lines(raw)
