@@ -30,22 +30,37 @@ def message_type_counts(bound: DataFrame) -> DataFrame:
 def tag_frequency(bound: DataFrame) -> DataFrame:
     """Per tag text: occurrences, records carrying it, records repeating it.
 
-    Each message is split once; its distinct tags with their counts are
-    computed in the row, so only (tag, count) pairs reach the shuffle,
-    where partial aggregation collapses them.
+    Each message is split once into its tag list. Three indicator rows per
+    tag come out of it: one per occurrence, one per distinct tag, and one
+    per tag that repeats (found by comparing neighbours of the sorted
+    list, linear in the field count). They are summed per tag with
+    map-side partial aggregation, so only one row per tag per task is
+    shuffled.
     """
     fields = F.filter(F.split("fixlog_message", r"\|", -1),
                       lambda f: (f != "") & (F.instr(f, "=") > 0))
     tags = F.transform(fields, lambda f: F.substring_index(f, "=", 1))
-    per_row = F.transform(
-        F.array_distinct(F.col("_tags")),
-        lambda t: F.struct(t.alias("tag"),
-                           F.size(F.filter(F.col("_tags"), lambda x: x == t)).alias("n")))
-    counted = _messages(bound).select(tags.alias("_tags")).select(F.inline(per_row))
+    rows = _messages(bound).select(tags.alias("_tags")).select(
+        "_tags", F.array_sort("_tags").alias("_sorted"))
+    n = F.size("_sorted")
+    repeated = F.array_distinct(F.filter(
+        F.zip_with(F.slice("_sorted", 1, F.greatest(n - 1, F.lit(1))),
+                   F.slice("_sorted", 2, F.greatest(n - 1, F.lit(1))),
+                   lambda a, b: F.when(a == b, a)),
+        lambda t: t.isNotNull()))
+
+    def marks(arr, occ: int, rec: int, rep: int):
+        return F.transform(arr, lambda t: F.struct(t.alias("tag"), F.lit(occ).alias("o"),
+                                                   F.lit(rec).alias("r"), F.lit(rep).alias("p")))
+
+    indicators = F.concat(marks(F.col("_tags"), 1, 0, 0),
+                          marks(F.array_distinct("_tags"), 0, 1, 0),
+                          marks(repeated, 0, 0, 1))
+    counted = rows.select(F.inline(indicators))
     return counted.groupBy("tag").agg(
-        F.sum("n").alias("occurrences"),
-        F.count("*").alias("records"),
-        F.count(F.when(F.col("n") > 1, 1)).alias("repeated"))
+        F.sum("o").cast("long").alias("occurrences"),
+        F.sum("r").cast("long").alias("records"),
+        F.sum("p").cast("long").alias("repeated"))
 
 
 def message_fields(bound: DataFrame) -> DataFrame:

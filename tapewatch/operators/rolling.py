@@ -5,18 +5,18 @@ For a row of key k at time t the frame is every row of k with time in
 
 Spark's bounded `rangeBetween` frame re-aggregates the whole frame for each
 row (rows x frame size) and needs all rows of a key in one task. Here each
-row instead emits two events: `+v` at its own time and `-v` at the first
+row instead emits events: `+v` at its own time and `-v` at the first
 instant after it leaves every frame (time + span + 1 us). A running sum of
-all events of a key up to t, peers included, is then exactly the frame
-total at t.
+a key's events up to t, peers included, is then exactly the frame total at
+t, and Spark computes running sums in one pass with O(1) work per row.
 
-The running sum is split by time bucket so no key is confined to one task:
-events are hash-partitioned by (key, bucket); each bucket adds its local
-running sum to the net total of all earlier buckets of its key. That offset
-comes from a small table (one row per key and bucket) and is itself bounded
-by one frame's worth of rows, because expired rows have cancelled. Each
-input row costs two events and one shuffle; the bucket length only trades
-task count against the size of the offset table.
+Keys are split by time bucket so no key is confined to one task: events
+are hash-partitioned by (key, bucket of `bucket_us`), and a row in the last
+span of a bucket is also copied, with its expiry, into the next bucket as
+context. Every bucket can then finish its own rows' frames alone: one scan,
+one shuffle, no join. With 10-minute buckets and a one-minute span a row
+costs about 2.2 events on average; shorter buckets give a hot key more
+tasks at the price of more copies.
 
 NULL values are skipped by also counting non-NULL values: a frame whose
 values are all NULL yields NULL, as SQL `SUM` does. NULL keys form one
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tapewatch.functions.times import epoch_micros
 
 MINUTE_US = 60_000_000
-DEFAULT_BUCKET_US = MINUTE_US
+DEFAULT_BUCKET_US = 10 * MINUTE_US
 
 
 def _sum_type(dtype: T.DataType) -> str:
@@ -51,63 +51,53 @@ def trailing_totals(df: DataFrame, keys: list[str], time_col: str, sums: dict[st
     `sums` maps an output name to the input column it totals; `count_name`
     receives the number of rows in the frame. Sum types follow SQL `SUM`
     (bigint for integers, precision + 10 for decimals). Rows with a NULL
-    time are dropped.
+    time are dropped. `bucket_us` must exceed `span_us`.
     """
-    if bucket_us <= 0 or span_us < 0:
-        raise ValueError("bucket and span must be positive")
+    if span_us < 0 or bucket_us <= span_us:
+        raise ValueError("buckets must be longer than the span")
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     names = list(sums)
     payload = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    payload_type = df.select(payload.alias("p")).schema["p"].dataType
     base = df.where(F.col(time_col).isNotNull()).select(
         F.struct(*[F.col(k) for k in keys]).alias("_key"),
         epoch_micros(time_col).alias("_t"),
         payload.alias("_row"),
         *[F.col(sums[n]).alias(f"_v{i}") for i, n in enumerate(names)])
+    bucket = F.floor(F.col("_t") / F.lit(bucket_us))
+    bucket_end = (bucket + 1) * F.lit(bucket_us)
+    leave_at = F.col("_t") + F.lit(span_us + 1)
 
-    def event(ts: Column, sign: int, row: Column) -> Column:
-        fields = [ts.alias("_ts"), F.lit(sign).alias("_sign"), row.alias("_row")]
+    def event(part: Column, ts: Column, sign: int, home: bool) -> Column:
+        fields = [part.alias("_b"), ts.alias("_ts"), F.lit(sign).alias("_sign"),
+                  (F.col("_row") if home else F.lit(None).cast(payload_type)).alias("_row")]
         for i, _ in enumerate(names):
             v = F.col(f"_v{i}")
             fields.append((v if sign > 0 else -v).alias(f"_v{i}"))
-            fields.append(F.lit(sign).alias(f"_n{i}") if sign > 0 else
-                          F.lit(-1).alias(f"_n{i}"))
+            fields.append(F.when(v.isNull(), F.lit(0)).otherwise(F.lit(sign)).alias(f"_n{i}"))
         return F.struct(*fields)
 
-    enter = event(F.col("_t"), 1, F.col("_row"))
-    leave = event(F.col("_t") + F.lit(span_us + 1), -1,
-                  F.lit(None).cast(df.select(payload.alias("p")).schema["p"].dataType))
-    events = base.select("_key", F.inline(F.array(enter, leave)))
-    # A NULL value contributes to no non-NULL count.
-    events = events.withColumns({
-        f"_n{i}": F.when(F.col(f"_v{i}").isNull(), F.lit(0)).otherwise(F.col(f"_n{i}"))
-        for i, _ in enumerate(names)})
-    events = events.withColumns({
+    in_last_span = F.col("_t") >= bucket_end - F.lit(span_us)
+    events = F.array(
+        event(bucket, F.col("_t"), 1, True),
+        F.when(leave_at < bucket_end, event(bucket, leave_at, -1, False)),
+        F.when(in_last_span, event(bucket + 1, F.col("_t"), 1, False)),
+        F.when(in_last_span, event(bucket + 1, leave_at, -1, False)))
+    exploded = base.select("_key", F.inline(F.filter(events, lambda e: e.isNotNull())))
+    exploded = exploded.withColumns({
         f"_v{i}": F.coalesce(F.col(f"_v{i}"), F.lit(0).cast(dtypes[sums[n]]))
         for i, n in enumerate(names)})
-    events = events.withColumn("_b", F.floor(F.col("_ts") / F.lit(bucket_us)))
-    events = events.repartition("_key", "_b")
-
-    aggs = [F.sum(f"_v{i}").alias(f"_bv{i}") for i, _ in enumerate(names)]
-    aggs += [F.sum(f"_n{i}").alias(f"_bn{i}") for i, _ in enumerate(names)]
-    aggs.append(F.sum("_sign").alias("_bc"))
-    per_bucket = events.groupBy("_key", "_b").agg(*aggs)
-    earlier = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [c for c in per_bucket.columns if c.startswith("_b") and c != "_b"]
-    offsets = per_bucket.select(
-        "_key", "_b",
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias("_o" + c[2:]) for c in offset_cols])
 
     running = Window.partitionBy("_key", "_b").orderBy("_ts").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = events.join(offsets, ["_key", "_b"])
     totals = {}
     for i, n in enumerate(names):
-        value = F.sum(f"_v{i}").over(running) + F.col(f"_ov{i}")
-        nonnull = F.sum(f"_n{i}").over(running) + F.col(f"_on{i}")
+        value = F.sum(f"_v{i}").over(running)
+        nonnull = F.sum(f"_n{i}").over(running)
         totals[n] = F.when(nonnull > 0, value).try_cast(_sum_type(dtypes[sums[n]]))
-    totals[count_name] = (F.sum("_sign").over(running) + F.col("_oc")).cast("bigint")
-    out = joined.select("_sign", "_row", *[c.alias(n) for n, c in totals.items()])
-    return out.where(F.col("_sign") == 1).select("_row.*", *totals.keys())
+    totals[count_name] = F.sum("_sign").over(running).cast("bigint")
+    out = exploded.select("_row", *[c.alias(n) for n, c in totals.items()])
+    return out.where(F.col("_row").isNotNull()).select("_row.*", *totals.keys())
 
 
 def trailing_totals_plain(df: DataFrame, keys: list[str], time_col: str, sums: dict[str, str],

@@ -48,28 +48,36 @@ def session_identity(sessions: DataFrame) -> DataFrame:
         encode.broker_id(pid, host).alias("broker_id"))
 
 
-def order_slots(sessions: DataFrame, chunk: int = 10_000) -> DataFrame:
-    """`session_id, seq, t0` for every order slot of every run: orders
-    k = 0..floor(60000 * minutes / 7), at started_at + 7k ms."""
+def order_slots(sessions: DataFrame, chunk: int = 10_000,
+                carry: tuple[str, ...] = ()) -> DataFrame:
+    """`session_id, seq, t0` (plus the run columns named in `carry`) for
+    every order slot of every run: orders k = 0..floor(60000 * minutes / 7),
+    at started_at + 7k ms. Run settings ride along with the slots rather
+    than being joined back, which would hash every order of a run into
+    one task."""
     minutes = F.coalesce(F.col("minutes"), F.lit(DEFAULT_MINUTES)).cast("long")
     last_k = F.floor(F.lit(60_000) * minutes / F.lit(ORDER_INTERVAL_MS))
-    runs = sessions.select("session_id", "started_at", last_k.alias("_last")).where(
+    runs = sessions.select("session_id", "started_at", *carry, last_k.alias("_last")).where(
         F.col("_last") >= 0)
     chunks = runs.select(
-        "session_id", "started_at", "_last",
+        "session_id", "started_at", *carry, "_last",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_last") / chunk))).alias("_c"))
-    chunks = chunks.repartition("session_id", "_c")
+    # An explicit partition count keeps adaptive execution from folding
+    # this tiny shuffle into one task: each chunk expands into `chunk` rows.
+    spread = 2 * sessions.sparkSession.sparkContext.defaultParallelism
+    chunks = chunks.repartition(spread, "session_id", "_c")
     start = F.col("_c") * chunk
     end = F.least(start + chunk - 1, F.col("_last"))
-    slots = chunks.select("session_id", "started_at", F.explode(F.sequence(start, end)).alias("_k"))
+    slots = chunks.select("session_id", "started_at", *carry,
+                          F.explode(F.sequence(start, end)).alias("_k"))
     return slots.select(
-        "session_id", (F.col("_k") + 1).alias("seq"),
+        "session_id", *carry, (F.col("_k") + 1).alias("seq"),
         F.timestamp_add("MILLISECOND", F.col("_k") * ORDER_INTERVAL_MS, F.col("started_at"))
         .alias("t0"))
 
 
 def generate_orders(sessions: DataFrame, symbols: DataFrame, seed: int = 0,
-                    chunk: int = 10_000) -> DataFrame:
+                    chunk: int = 10_000, carry: tuple[str, ...] = ()) -> DataFrame:
     """Synthetic orders: `session_id, seq, t0, symbol, quantity, price, side`.
 
     Symbols are uniform over the loaded list (repeats weigh more) for
@@ -79,10 +87,9 @@ def generate_orders(sessions: DataFrame, symbols: DataFrame, seed: int = 0,
     """
     n_symbols = symbols.count()
     keys = (F.col("session_id"), F.col("seq"))
-    slots = order_slots(sessions, chunk).join(
-        sessions.select("session_id", "symbol_set"), "session_id")
+    slots = order_slots(sessions, chunk, carry=("symbol_set", *carry))
     drawn = slots.select(
-        "session_id", "seq", "t0", "symbol_set",
+        "session_id", "seq", "t0", "symbol_set", *carry,
         F.pmod(draw(seed, "symbol", *keys), F.lit(max(n_symbols, 1))).cast("int").alias("_idx"),
         F.element_at(F.array(*[F.lit(s) for s in PRESET_SYMBOLS]),
                      uniform_int(seed, "preset", 1, len(PRESET_SYMBOLS), *keys)).alias("_preset"),
@@ -97,8 +104,8 @@ def generate_orders(sessions: DataFrame, symbols: DataFrame, seed: int = 0,
     joined = drawn.join(listed, "_idx", "left")
     symbol = F.when(F.col("symbol_set") == SMALL_SET, F.col("_preset")).when(
         F.col("symbol_set") == INDEX_SET, F.col("_ticker"))
-    return joined.select("session_id", "seq", "t0", symbol.alias("symbol"), "quantity", "price",
-                         "side")
+    return joined.select("session_id", *carry, "seq", "t0", symbol.alias("symbol"), "quantity",
+                         "price", "side")
 
 
 def reject_rate(rate: Column) -> Column:
@@ -130,11 +137,9 @@ def generate_logs(sessions: DataFrame, symbols: DataFrame, seed: int = 0,
     Each generated order is followed by its fill, or by a business reject
     at the run's reject rate (drawn from run and order number).
     """
-    orders = generate_orders(sessions, symbols, seed, chunk)
-    runs = sessions.select("session_id", "pid", "host", F.col("reject_rate").alias("_rate"))
-    full = orders.join(runs, "session_id")
-    reply = reply_type(seed, F.col("_rate"), F.col("session_id"), F.col("seq"))
-    return encode.encode_orders(full, reply)
+    orders = generate_orders(sessions, symbols, seed, chunk, carry=("pid", "host", "reject_rate"))
+    reply = reply_type(seed, F.col("reject_rate"), F.col("session_id"), F.col("seq"))
+    return encode.encode_orders(orders, reply)
 
 
 def number_messages(orders: DataFrame) -> DataFrame:

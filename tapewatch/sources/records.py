@@ -37,8 +37,11 @@ QUARANTINE_REASONS = ("not_json", "no_envelope", "null_message", "null_session",
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet records table with the declared schema (no inference)."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    """Read a Parquet records table with the declared schema (no inference),
+    spread over all cores when the table has fewer splits than that."""
+    from tapewatch.session import spread_small_input
+
+    return spread_small_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def bind_envelopes(records: DataFrame, data_col: str = "data") -> DataFrame:
