@@ -101,9 +101,10 @@ def rolling_from_decoded(spark: SparkSession, decoded: DataFrame, marker_folder:
 def start_rolling(spark: SparkSession, records_folder: str, sink: str, marker_folder: str,
                   checkpoint: str, lateness: str = DEFAULT_LATENESS,
                   trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
-                  name_glob: str | None = None) -> StreamingQuery:
+                  name_glob: str | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rolling-totals pump from records to a sink of completed frames."""
-    decoded = decoded_stream(read_record_stream(spark, records_folder, name_glob))
+    decoded = decoded_stream(read_record_stream(spark, records_folder, name_glob, max_files_per_trigger))
     rolled = rolling_from_decoded(spark, decoded, marker_folder, lateness)
     return _start(rolled, sink, checkpoint, trigger, available_now)
 
@@ -116,9 +117,10 @@ def alert_stream(rolled: DataFrame, limit=ALERT_LIMIT) -> DataFrame:
 def start_alerts(spark: SparkSession, records_folder: str, sink: str, marker_folder: str,
                  checkpoint: str, lateness: str = DEFAULT_LATENESS,
                  trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
-                 name_glob: str | None = None) -> StreamingQuery:
+                 name_glob: str | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Alert pump from records straight to the alert sink."""
-    decoded = decoded_stream(read_record_stream(spark, records_folder, name_glob))
+    decoded = decoded_stream(read_record_stream(spark, records_folder, name_glob, max_files_per_trigger))
     alerts = alert_stream(rolling_from_decoded(spark, decoded, marker_folder, lateness))
     return _start(alerts, sink, checkpoint, trigger, available_now)
 
@@ -149,10 +151,11 @@ def start_alerts_from_decoded(spark: SparkSession, decoded_sink: str, alert_sink
 
 def start_dedupe(spark: SparkSession, records_folder: str, sink: str, checkpoint: str,
                  horizon: str = "10 minutes", trigger: str = DEFAULT_TRIGGER,
-                 available_now: bool = False, name_glob: str | None = None) -> StreamingQuery:
+                 available_now: bool = False, name_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pass each stream record on once: copies share their key and arrival
     time, so keys are remembered for `horizon` of arrival time."""
-    records = read_record_stream(spark, records_folder, name_glob)
+    records = read_record_stream(spark, records_folder, name_glob, max_files_per_trigger)
     deduped = (records.withColumn("_arrival", F.col("arrival_ts").cast("timestamp"))
                .withWatermark("_arrival", horizon)
                .dropDuplicatesWithinWatermark(list(RECORD_KEY))
