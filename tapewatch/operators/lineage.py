@@ -28,16 +28,31 @@ def _with_ids(bound: DataFrame) -> DataFrame:
                           "_orig": tag_value(m, "41")}))
 
 
+def _order_reply_groups(bound: DataFrame) -> DataFrame:
+    """One row per (session, id) over orders (id = tag 11) and replies
+    (id = tag 41): order copies and first order time, reply copies and the
+    earliest reply's type. A single grouping, no self-join."""
+    msgs = _with_ids(bound)
+    is_order = (F.col("_type") == "D") & F.col("_clordid").isNotNull()
+    is_reply = F.col("_type").isin(*REPLY_TYPES) & F.col("_orig").isNotNull()
+    keyed = msgs.where(is_order | is_reply).select(
+        "fixlog_session", "fixlog_timestamp", "_type", is_order.alias("_is_order"),
+        F.when(is_order, F.col("_clordid")).otherwise(F.col("_orig")).alias("_id"))
+    first_reply = F.min(F.when(~F.col("_is_order"), F.struct(
+        F.col("fixlog_timestamp").isNull(), F.col("fixlog_timestamp"), F.col("_type"))))
+    return keyed.groupBy("fixlog_session", "_id").agg(
+        F.count(F.when(F.col("_is_order"), 1)).alias("_orders"),
+        F.min(F.when(F.col("_is_order"), F.col("fixlog_timestamp"))).alias("_order_time"),
+        F.count(F.when(~F.col("_is_order"), 1)).alias("_replies"),
+        first_reply.alias("_first_reply"))
+
+
 def unanswered_orders(bound: DataFrame) -> DataFrame:
     """Orders with no fill or reject carrying their id in the same session."""
-    msgs = _with_ids(bound)
-    orders = (msgs.where((F.col("_type") == "D") & F.col("_clordid").isNotNull())
-              .groupBy("fixlog_session", F.col("_clordid").alias("clordid"))
-              .agg(F.min("fixlog_timestamp").alias("order_time"), F.count("*").alias("copies")))
-    replies = (msgs.where(F.col("_type").isin(*REPLY_TYPES) & F.col("_orig").isNotNull())
-               .select("fixlog_session", F.col("_orig").alias("clordid")).distinct())
-    return orders.join(replies, ["fixlog_session", "clordid"], "left_anti").select(
-        "fixlog_session", "clordid", "order_time", "copies")
+    groups = _order_reply_groups(bound)
+    return groups.where((F.col("_orders") > 0) & (F.col("_replies") == 0)).select(
+        "fixlog_session", F.col("_id").alias("clordid"), F.col("_order_time").alias("order_time"),
+        F.col("_orders").alias("copies"))
 
 
 def orphan_replies(bound: DataFrame) -> DataFrame:
@@ -46,16 +61,10 @@ def orphan_replies(bound: DataFrame) -> DataFrame:
     `reply_type` is the type of the earliest such reply by log-time text
     (fill before reject on ties; replies without a time come last).
     """
-    msgs = _with_ids(bound)
-    first = F.min(F.struct(F.col("fixlog_timestamp").isNull(), F.col("fixlog_timestamp"),
-                           F.col("_type")))
-    replies = (msgs.where(F.col("_type").isin(*REPLY_TYPES) & F.col("_orig").isNotNull())
-               .groupBy("fixlog_session", F.col("_orig").alias("origclordid"))
-               .agg(first.alias("_first"), F.count("*").alias("replies")))
-    orders = (msgs.where((F.col("_type") == "D") & F.col("_clordid").isNotNull())
-              .select("fixlog_session", F.col("_clordid").alias("origclordid")).distinct())
-    return replies.join(orders, ["fixlog_session", "origclordid"], "left_anti").select(
-        "fixlog_session", "origclordid", F.col("_first._type").alias("reply_type"), "replies")
+    groups = _order_reply_groups(bound)
+    return groups.where((F.col("_replies") > 0) & (F.col("_orders") == 0)).select(
+        "fixlog_session", F.col("_id").alias("origclordid"),
+        F.col("_first_reply._type").alias("reply_type"), F.col("_replies").alias("replies"))
 
 
 # Order fields a reply must repeat unchanged: quantity, price, side, symbol.

@@ -30,8 +30,23 @@ def index_in_order(df: DataFrame, order_col: str, name: str = "idx", start: int
     return out.withColumn(name, idx).drop("_chunk", "_local", "_offset")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the session's checkpoint folder and read it back.
+
+    The bucketed operators below read their input twice (a local window
+    and a small per-bucket table); checkpointing first means the upstream
+    work (decoding, de-duplication) runs once and the lineage is cut at a
+    durable point. Without a checkpoint folder the input is recomputed.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _bucketed(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
-    return df.withColumn("_key", F.struct(*[F.col(k) for k in keys])).withColumn("_bk", bucket)
+    keyed = df.withColumn("_key", F.struct(*[F.col(k) for k in keys])).withColumn("_bk", bucket)
+    return materialize(keyed)
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order_col: str, cols: list[str],

@@ -53,87 +53,48 @@ _LOW_BITS = 1 << 31
 _INT64_SAFE = 9.0e18
 
 
-def _exact_cumsum(values: pd.Series) -> list[int]:
-    """Prefix sums (with a leading 0) of a nullable integer column, NULL as 0."""
-    v = values.fillna(0).to_numpy(dtype=np.int64)
-    if float(np.abs(v.astype(np.float64)).sum()) < _INT64_SAFE:
-        return [0] + np.cumsum(v).tolist()
-    out, run = [0], 0
-    for x in v.tolist():
-        run += int(x)
-        out.append(run)
+def _prefix_sums(values: list) -> tuple[list, list]:
+    """Prefix sums (leading 0) of values and of their non-NULL count."""
+    sums, counts, run, n = [0], [0], 0, 0
+    for v in values:
+        if v is not None:
+            run += v
+            n += 1
+        sums.append(run)
+        counts.append(n)
+    return sums, counts
+
+
+def _frame_totals(t: list, qty: list, cents: list, targets: list[int], span_us: int):
+    """(qty_sum, cents_sum, rows) of the frame [t_i - span, t_i] of each
+    target index, from all rows of the group. Python integers keep sums
+    exact; two binary searches per target find the frame."""
+    order = np.argsort(np.asarray(t, dtype=np.int64), kind="stable")
+    ts = np.asarray(t, dtype=np.int64)[order]
+    q_sum, q_n = _prefix_sums([qty[i] for i in order])
+    c_sum, c_n = _prefix_sums([cents[i] for i in order])
+    tt = np.asarray([t[i] for i in targets], dtype=np.int64)
+    hi = np.searchsorted(ts, tt, side="right").tolist()
+    lo = np.searchsorted(ts, tt - span_us, side="left").tolist()
+    out = []
+    for h, g in zip(hi, lo):
+        out.append((str(q_sum[h] - q_sum[g]) if q_n[h] > q_n[g] else None,
+                    str(c_sum[h] - c_sum[g]) if c_n[h] > c_n[g] else None,
+                    h - g))
     return out
 
 
-def _frame_totals(frame: pd.DataFrame, targets: pd.DataFrame, span_us: int) -> pd.DataFrame:
-    """Totals of `frame` rows with t in [target - span, target] per target."""
-    frame = frame.sort_values("t", kind="stable")
-    t = frame["t"].to_numpy(dtype=np.int64)
-    q_cum = _exact_cumsum(frame["qty"])
-    c_cum = _exact_cumsum(frame["cents"])
-    qn_cum = np.concatenate([[0], np.cumsum(frame["qty"].notna().to_numpy(dtype=np.int64))])
-    cn_cum = np.concatenate([[0], np.cumsum(frame["cents"].notna().to_numpy(dtype=np.int64))])
-    tt = targets["t"].to_numpy(dtype=np.int64)
-    hi = np.searchsorted(t, tt, side="right")
-    lo = np.searchsorted(t, tt - span_us, side="left")
-    out = targets.copy()
-    out["frame_rows"] = (hi - lo).astype(np.int64)
-    out["qty_sum"] = [str(q_cum[h] - q_cum[g]) if qn_cum[h] > qn_cum[g] else None
-                      for h, g in zip(hi, lo)]
-    out["cents_sum"] = [str(c_cum[h] - c_cum[g]) if cn_cum[h] > cn_cum[g] else None
-                        for h, g in zip(hi, lo)]
-    return out
-
-
-def _nullable_ints(values) -> pd.Series:
-    return pd.Series(pd.array(list(values), dtype="Int64"))
-
-
-def _incoming(batch: pd.DataFrame) -> pd.DataFrame:
-    """New input rows in state layout; cents arrive as exact hi/lo halves."""
-    hi, lo = batch["c_hi"], batch["c_lo"]
-    cents = pd.Series(pd.array(
-        [None if pd.isna(h) else int(h) * _LOW_BITS + int(lw) for h, lw in zip(hi, lo)],
-        dtype="Int64"))
-    qty = pd.Series(pd.array([None if pd.isna(q) else int(q) for q in batch["qty"]],
-                             dtype="Int64"))
-    return pd.DataFrame({
-        "t": batch["t_us"].astype(np.int64).to_numpy(),
-        "wm": batch["wm_us"].astype(np.int64).to_numpy(),
-        "qty": qty, "cents": cents,
-        "home": batch["home"].astype(bool).to_numpy(),
-        "done": np.zeros(len(batch), dtype=bool),
-        "session": batch["fixlog_session"].to_numpy(dtype=object),
-        "message": batch["fixlog_message"].to_numpy(dtype=object)})
-
-
-def _stored(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame({c: pd.Series([], dtype=object) for c in _STATE_COLS})
-    v = dict(zip(_STATE_COLS, state.get))
-    return pd.DataFrame({
-        "t": np.asarray(v["t"], dtype=np.int64), "wm": np.asarray(v["wm"], dtype=np.int64),
-        "qty": _nullable_ints(v["qty"]), "cents": _nullable_ints(v["cents"]),
-        "home": np.asarray(v["home"], dtype=bool), "done": np.asarray(v["done"], dtype=bool),
-        "session": pd.Series(list(v["session"]), dtype=object),
-        "message": pd.Series(list(v["message"]), dtype=object)})
-
-
-def _as_state(rows: pd.DataFrame) -> tuple:
-    def ints(col):
-        return [None if pd.isna(x) else int(x) for x in rows[col]]
-
-    def texts(col):
-        return [None if x is None or (isinstance(x, float) and np.isnan(x)) else x
-                for x in rows[col]]
-
-    return ([int(x) for x in rows["t"]], [int(x) for x in rows["wm"]], ints("qty"),
-            ints("cents"), [bool(x) for x in rows["home"]], [bool(x) for x in rows["done"]],
-            texts("session"), texts("message"))
+def _ints(values) -> list:
+    return [None if v != v or v is None else int(v) for v in values]
 
 
 def make_state_function(span_us: int, bucket_us: int):
-    """The per-(symbol, bucket) state function for `applyInPandasWithState`."""
+    """The per-(symbol, bucket) state function for `applyInPandasWithState`.
+
+    State is a handful of parallel lists; each call appends the new rows,
+    emits the orders the watermark has passed, evicts rows no pending
+    order can need and sets the next event-time timeout.
+    """
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         symbol, bucket = key
@@ -145,46 +106,57 @@ def make_state_function(span_us: int, bucket_us: int):
             return
         watermark_ms = state.getCurrentWatermarkMs()
         watermark_us = watermark_ms * 1000
-        rows = _stored(state)
+        cols = [list(v) for v in state.get] if state.exists else [[] for _ in _STATE_COLS]
+        t, wm, qty, cents, home, done, session, message = cols
         if not state.hasTimedOut:
-            new = [_incoming(b) for b in batches if len(b)]
-            if new:
-                rows = pd.concat([rows] + new, ignore_index=True) if len(rows) else \
-                    pd.concat(new, ignore_index=True)
-        if len(rows) == 0:
+            for b in batches:
+                if not len(b):
+                    continue
+                t += b["t_us"].astype(np.int64).tolist()
+                wm += b["wm_us"].astype(np.int64).tolist()
+                qty += _ints(b["qty"].tolist())
+                cents += [None if h != h else int(h) * _LOW_BITS + int(lw)
+                          for h, lw in zip(b["c_hi"].tolist(), b["c_lo"].tolist())]
+                home += [bool(x) for x in b["home"].tolist()]
+                done += [False] * len(b)
+                session += b["fixlog_session"].tolist()
+                message += b["fixlog_message"].tolist()
+        n = len(t)
+        if n == 0:
             if state.exists:
                 state.remove()
             return
-        rows = rows.reset_index(drop=True)
-        ready = rows["home"] & ~rows["done"] & (rows["wm"] < watermark_us)
-        if ready.any():
-            totals = _frame_totals(rows, rows.loc[ready, ["t", "session", "message"]], span_us)
-            rows.loc[ready, "done"] = True
+        ready = [i for i in range(n) if home[i] and not done[i] and wm[i] < watermark_us]
+        if ready:
+            totals = _frame_totals(t, qty, cents, ready, span_us)
+            for i in ready:
+                done[i] = True
             yield pd.DataFrame({
-                "Symbol": [symbol] * len(totals), "t_us": totals["t"].astype(np.int64),
-                "fixlog_session": totals["session"], "fixlog_message": totals["message"],
-                "qty_sum": totals["qty_sum"], "cents_sum": totals["cents_sum"],
-                "frame_rows": totals["frame_rows"]})
-        pending = rows["home"] & ~rows["done"]
+                "Symbol": [symbol] * len(ready), "t_us": [t[i] for i in ready],
+                "fixlog_session": [session[i] for i in ready],
+                "fixlog_message": [message[i] for i in ready],
+                "qty_sum": [x[0] for x in totals], "cents_sum": [x[1] for x in totals],
+                "frame_rows": [x[2] for x in totals]})
+        pending = [i for i in range(n) if home[i] and not done[i]]
         bucket_end_us = (int(bucket) + 1) * bucket_us
-        if not pending.any() and watermark_us >= bucket_end_us:
+        if not pending and watermark_us >= bucket_end_us:
             state.remove()
             return
-        rows = rows[pending | (rows["wm"] >= watermark_us - span_us)].copy()
-        rows.loc[rows["done"], ["session", "message"]] = None
-        state.update(_as_state(rows))
-        pending = rows["home"] & ~rows["done"]
-        if pending.any():
-            next_ms = int(rows.loc[pending, "wm"].min()) // 1000
-        else:
-            next_ms = bucket_end_us // 1000
+        horizon = watermark_us - span_us
+        keep = [i for i in range(n) if (home[i] and not done[i]) or wm[i] >= horizon]
+        state.update((
+            [t[i] for i in keep], [wm[i] for i in keep], [qty[i] for i in keep],
+            [cents[i] for i in keep], [home[i] for i in keep], [done[i] for i in keep],
+            [None if done[i] else session[i] for i in keep],
+            [None if done[i] else message[i] for i in keep]))
+        next_ms = min(wm[i] for i in pending) // 1000 if pending else bucket_end_us // 1000
         state.setTimeoutTimestamp(max(next_ms, watermark_ms))
 
     return step
 
 
 def rolling_gross_stream(orders: DataFrame, lateness: str = "30 minutes",
-                         span_us: int = MINUTE_US, bucket_us: int = 10 * MINUTE_US,
+                         span_us: int = MINUTE_US, bucket_us: int = 30 * MINUTE_US,
                          time_col: str = "event_time") -> DataFrame:
     """Streaming trailing-window gross totals for new orders.
 
