@@ -90,3 +90,39 @@ def side_name(code: Column) -> Column:
 def side_sign(code: Column) -> Column:
     """Tag-54 code to +1 (buy), -1 (sell), else NULL."""
     return F.when(code == "1", F.lit(1)).when(code == "2", F.lit(-1)).cast("int")
+
+
+def message_code(message: Column | str) -> Column:
+    """Tag 35, one digit or letter."""
+    return tag_value(message, "35", MESSAGE_TYPE_PATTERN)
+
+
+def symbol(message: Column | str) -> Column:
+    """Tag 55: capital letters and dots."""
+    return tag_value(message, "55", SYMBOL_PATTERN)
+
+
+def message_text(message: Column | str) -> Column:
+    """Tag 58: letters and dots."""
+    return tag_value(message, "58", TEXT_PATTERN)
+
+
+def quantity(message: Column | str) -> Column:
+    """Tag 38 as an int; NULL when absent or too large."""
+    return tag_value(message, "38", QUANTITY_PATTERN).try_cast("int")
+
+
+def price(message: Column | str) -> Column:
+    """Tag 44 as decimal(18,2), rounded half up; NULL when it cannot be read."""
+    return tag_value(message, "44", PRICE_PATTERN).try_cast("decimal(18,2)")
+
+
+def notional(price_col: Column, quantity_col: Column) -> Column:
+    """Price times quantity as decimal(18,2); NULL if either is NULL or the
+    product does not fit."""
+    return (price_col * quantity_col).try_cast("decimal(18,2)")
+
+
+def side_code(message: Column | str) -> Column:
+    """Tag 54, one digit or capital letter."""
+    return tag_value(message, "54", SIDE_PATTERN)

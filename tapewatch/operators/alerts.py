@@ -28,15 +28,26 @@ def _limit(limit) -> F.Column:
     return F.lit(Decimal(str(limit))).cast("decimal(38,2)")
 
 
-def alerts_from_rolling(rolled: DataFrame, time_col: str = "event_time",
-                        limit=ALERT_LIMIT) -> DataFrame:
-    """Alert rows, narrowed to the alert table's layout (NULL on overflow)."""
-    over = rolled.where(F.col("TotalGrossNotional") > _limit(limit))
-    return conform_output(over.select(
+def over_threshold(rolled: DataFrame, limit=ALERT_LIMIT) -> DataFrame:
+    """Rolling rows whose notional is strictly above the limit (a total of
+    exactly the limit, or NULL, does not alert)."""
+    return rolled.where(F.col("TotalGrossNotional") > _limit(limit))
+
+
+def stamp_alerts(rolled: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Alert rows in the alert table's layout, stamped with the order's own
+    time as millisecond text, narrowed with NULL on overflow."""
+    return conform_output(rolled.select(
         "Symbol", "TotalGrossQuantity", "TotalGrossNotional", "TotalGrossOrderCount",
         format_log_time(time_col).alias("EventTimeStamp")), ALERT_LAYOUT)
 
 
+def alerts_from_rolling(rolled: DataFrame, time_col: str = "event_time",
+                        limit=ALERT_LIMIT) -> DataFrame:
+    """Alert rows from rolling totals: threshold, then stamp."""
+    return stamp_alerts(over_threshold(rolled, limit), time_col)
+
+
 def gross_notional_alerts(orders: DataFrame, time_col: str = "event_time",
                           limit=ALERT_LIMIT, span_us: int = MINUTE_US,
                           bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:

@@ -72,27 +72,20 @@ def decode_columns(df: DataFrame, message_col: str = "fixlog_message") -> DataFr
     """
     m = F.col(message_col)
     extracted = df.withColumns({
-        "_t35": tags.tag_value(m, "35", tags.MESSAGE_TYPE_PATTERN),
-        "_t55": tags.tag_value(m, "55", tags.SYMBOL_PATTERN),
-        "_t58": tags.tag_value(m, "58", tags.TEXT_PATTERN),
-        "_t38": tags.tag_value(m, "38", tags.QUANTITY_PATTERN),
-        "_t44": tags.tag_value(m, "44", tags.PRICE_PATTERN),
-        "_t54": tags.tag_value(m, "54", tags.SIDE_PATTERN),
+        "_t35": tags.message_code(m),
+        "Symbol": tags.symbol(m),
+        "Text": tags.message_text(m),
+        "Quantity": tags.quantity(m),
+        "Price": tags.price(m),
+        "_t54": tags.side_code(m),
     })
-    quantity = F.col("_t38").try_cast("int")
-    price = F.col("_t44").try_cast("decimal(18,2)")
     typed = extracted.withColumns({
         "MessageType": tags.message_type(F.col("_t35")),
-        "Symbol": F.col("_t55"),
-        "Text": F.col("_t58"),
-        "Quantity": quantity,
-        "Price": price,
         "Side": tags.side_name(F.col("_t54")),
         "SideSign": tags.side_sign(F.col("_t54")),
+        "Notional": tags.notional(F.col("Price"), F.col("Quantity")),
     })
-    typed = typed.withColumn(
-        "Notional", (F.col("Price") * F.col("Quantity")).try_cast("decimal(18,2)"))
-    return typed.drop("_t35", "_t55", "_t58", "_t38", "_t44", "_t54")
+    return typed.drop("_t35", "_t54")
 
 
 def decode_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

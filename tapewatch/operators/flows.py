@@ -71,9 +71,27 @@ def route_lines(lines: DataFrame, flows: list[Flow], path_col: str = "path") ->
     return out.select("_r.destination", path_col, "line_number", "_r.payload")
 
 
-def shard_of(n_shards: int, *keys: Column) -> Column:
-    """A shard in [0, n) from a hash of the record's own keys only."""
-    return F.pmod(F.xxhash64(*keys), F.lit(n_shards)).cast("int")
+def shard_of(n_shards: int, *keys: Column, seed: int = 0) -> Column:
+    """A shard in [0, n) from a hash of the record's own keys only, so a
+    retried task puts every record in the same shard again."""
+    return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(n_shards)).cast("int")
+
+
+def spread_records(records: DataFrame, n_shards: int, key_cols: list[str],
+                   seed: int = 0) -> DataFrame:
+    """Assign each record a shard from its own keys (never session or
+    symbol) and hash-partition the records by shard."""
+    out = records.withColumn("shard", shard_of(n_shards, *[F.col(c) for c in key_cols],
+                                               seed=seed))
+    return out.repartition(n_shards, "shard")
+
+
+def envelope_to_json(envelopes: DataFrame, names: tuple[str, ...] = (
+        "fixlog_timestamp", "fixlog_session", "fixlog_message")) -> DataFrame:
+    """Serialise envelope columns as one JSON object per record (`json`),
+    in the given key order, NULLs written as null."""
+    return envelopes.withColumn("json", F.to_json(F.struct(*[F.col(n) for n in names]),
+                                                  {"ignoreNullFields": "false"}))
 
 
 def ship_lines(lines: DataFrame, flow: Flow, n_shards: int = 8) -> DataFrame:

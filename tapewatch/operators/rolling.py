@@ -126,3 +126,23 @@ def rolling_gross(orders: DataFrame, time_col: str = "event_time", key: str = "S
     for its symbol. Buys and sells both add; sums are not narrowed."""
     return trailing_totals(orders, [key], time_col, GROSS_SUMS, GROSS_COUNT,
                            span_us=span_us, bucket_us=bucket_us)
+
+
+def rolling_quantity(orders: DataFrame, time_col: str = "event_time", key: str = "Symbol",
+                     span_us: int = MINUTE_US) -> DataFrame:
+    """Each order's trailing-window gross quantity (`TotalGrossQuantity`)."""
+    return trailing_totals(orders, [key], time_col, {"TotalGrossQuantity": "Quantity"},
+                           "_rows", span_us=span_us).drop("_rows")
+
+
+def rolling_notional(orders: DataFrame, time_col: str = "event_time", key: str = "Symbol",
+                     span_us: int = MINUTE_US) -> DataFrame:
+    """Each order's trailing-window gross notional (`TotalGrossNotional`)."""
+    return trailing_totals(orders, [key], time_col, {"TotalGrossNotional": "Notional"},
+                           "_rows", span_us=span_us).drop("_rows")
+
+
+def rolling_order_count(orders: DataFrame, time_col: str = "event_time", key: str = "Symbol",
+                        span_us: int = MINUTE_US) -> DataFrame:
+    """Each order's trailing-window order count (`TotalGrossOrderCount`)."""
+    return trailing_totals(orders, [key], time_col, {}, GROSS_COUNT, span_us=span_us)

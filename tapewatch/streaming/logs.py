@@ -17,11 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.globs import glob_to_regex
 from tapewatch.operators.flows import Flow, envelope_json, shard_of
-from tapewatch.sources.logs import log_file_reader, number_lines, with_file_metadata
+from tapewatch.sources.logs import (
+    local_path, log_file_reader, number_lines, with_file_metadata,
+)
 
 DEFAULT_NAMES = ("fixlog_timestamp", "fixlog_session", "fixlog_message")
 
 
+def stream_logs(spark: SparkSession, watch_folder: str, name_glob: str = "fix.log.*",
+                recursive: bool = False) -> DataFrame:
+    """Log lines of files landing in `watch_folder` as a stream, each file
+    read whole once (names with colons included), with its path."""
+    lines = log_file_reader(spark, name_glob, recursive=recursive, stream=True).text(watch_folder)
+    return with_file_metadata(lines).select(local_path("_uri").alias("path"), "file_name", "value")
+
+
 def shipped_batch(lines: DataFrame, flow: Flow, n_shards: int,
                   mount_root: str | None = None) -> DataFrame:
     """Numbered lines to shipped records: `path, line_number, json, shard`.
