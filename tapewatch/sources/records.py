@@ -55,7 +55,11 @@ def bind_envelopes(records: DataFrame, data_col: str = "data") -> DataFrame:
     parsed = F.from_json(data, _ENVELOPE_JSON_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     keys = F.json_object_keys(data)
-    out = records.withColumn("_env", parsed).withColumn("_keys", keys)
+    # Parse once, as a one-element generator: filters on the parsed value
+    # then stay above it and reuse it, instead of being pushed down into
+    # the scan and parsing the JSON a second time there.
+    out = records.select("*", F.inline(F.array(F.struct(parsed.alias("_env"),
+                                                        keys.alias("_keys")))))
     is_object = (F.col("_keys").isNotNull() & F.col("_env").isNotNull()
                  & F.col(f"_env.{_CORRUPT}").isNull())
     has_fixlog = F.arrays_overlap(F.col("_keys"), F.array(*[F.lit(n) for n in FIXLOG_NAMES]))
