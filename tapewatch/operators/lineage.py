@@ -89,7 +89,9 @@ def fill_mismatch(bound: DataFrame) -> DataFrame:
                .select("session", F.col("_v41").alias("clordid"),
                        F.col("_type").alias("reply_type"),
                        *[F.col(v).alias("r" + v) for v in values]).distinct())
-    pairs = orders.join(replies, (orders.session.eqNullSafe(replies.session))
+    # Ids count per session, so a message without a session pairs with
+    # nothing: plain equality on both keys.
+    pairs = orders.join(replies, (orders.session == replies.session)
                         & (orders.clordid == replies.clordid))
     diffs = F.array(*[
         F.when(~F.col(f"o_v{t}").eqNullSafe(F.col(f"r_v{t}")),

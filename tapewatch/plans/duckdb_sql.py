@@ -362,7 +362,7 @@ r AS (SELECT DISTINCT session, v41 AS clordid, typ AS reply_type, v38, v44, v54,
 p AS (SELECT o.session, o.clordid, r.reply_type,
              o.v38 AS o38, r.v38 AS r38, o.v44 AS o44, r.v44 AS r44,
              o.v54 AS o54, r.v54 AS r54, o.v55 AS o55, r.v55 AS r55
-      FROM o JOIN r ON o.session IS NOT DISTINCT FROM r.session AND o.clordid = r.clordid)
+      FROM o JOIN r ON o.session = r.session AND o.clordid = r.clordid)
 SELECT DISTINCT * FROM (
   SELECT session, clordid, reply_type, '38' AS tag, o38 AS order_value, r38 AS reply_value
   FROM p WHERE o38 IS DISTINCT FROM r38
