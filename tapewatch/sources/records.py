@@ -17,7 +17,6 @@ from tapewatch.functions.times import parse_log_time
 
 FIXLOG_NAMES = ("fixlog_timestamp", "fixlog_session", "fixlog_message")
 LEGACY_NAMES = ("timestamp", "session", "rawFix")
-ENVELOPE_COLUMNS = FIXLOG_NAMES
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("sequence_number", T.LongType()),

@@ -99,3 +99,47 @@ def test_blotter_quality_job_splits_orders(spark, odd, scratch):
     total = spark.read.parquet(f"{odd}/fix_orders.parquet").select("order_id").distinct().count()
     assert clean.count() + bad_ids.count() == total
     assert clean.join(bad_ids, "order_id").count() == 0
+
+
+def _read_session_files(out):
+    files = {}
+    for folder in glob.glob(f"{out}/session=*"):
+        parts = glob.glob(f"{folder}/part-*")
+        assert len(parts) == 1 and ":" not in os.path.basename(folder)
+        with open(parts[0], encoding="utf-8") as fh:
+            files[os.path.basename(folder)] = fh.read().split("\n")[:-1]
+    return files
+
+
+def test_generate_logs_job(spark, scratch):
+    import datetime as dt
+
+    # Made-up symbol file and run list.
+    with open(f"{scratch}/symbols.csv", "w", encoding="utf-8") as fh:
+        fh.write('Symbol,Name\nAAA,"Alpha, Inc"\nBB.B,Beta\n\nAAA,Alpha\n')
+    runs = spark.createDataFrame(
+        [(1, "11", "h1", dt.datetime(2024, 3, 4, 9, 0), 1, 30, "index"),
+         (2, "22", "h2", dt.datetime(2024, 3, 4, 9, 0, 0, 500), 1, None, "small")],
+        "session_id long, pid string, host string, started_at timestamp_ntz, minutes int, "
+        "reject_rate int, symbol_set string")
+    runs.write.parquet(f"{scratch}/runs")
+    jobs.generate_logs_job(spark, f"{scratch}/runs", f"{scratch}/symbols.csv", 3,
+                           f"{scratch}/logs")
+    files = _read_session_files(f"{scratch}/logs")
+    assert set(files) == {"session=11@h1", "session=22@h2"}
+    for lines in files.values():
+        assert len(lines) == 2 * (60000 // 7 + 1)
+        times = [line.split(" ", 1)[0] for line in lines]
+        assert times == sorted(times)
+    symbols = {line.split("|55=")[1].split("|")[0] for line in files["session=11@h1"]}
+    assert symbols == {"AAA", "BB.B"}
+
+
+def test_orders_to_fix_logs_job(spark, odd, scratch):
+    jobs.orders_to_fix_logs_job(spark, f"{odd}/fix_orders.parquet", f"{scratch}/out")
+    files = _read_session_files(f"{scratch}/out")
+    expected = q.orders_to_fix_logs(spark, odd).collect()
+    assert sum(len(v) for v in files.values()) == len(expected)
+    for lines in files.values():
+        times = [line.split(" ", 1)[0] for line in lines]
+        assert times == sorted(times)
