@@ -135,3 +135,33 @@ def records_to_orders(decoded: DataFrame, raw_message: str = "raw_message") -> D
         F.col("Symbol").alias("symbol"), F.col("Quantity").alias("quantity"),
         F.col("Price").alias("price"),
         tag_value(m, "54", "[0-9]").try_cast("int").alias("side"))
+
+
+def session_symbol_concentration(decoded: DataFrame) -> DataFrame:
+    """Per sending session: new orders, gross notional, symbols traded, and
+    the symbol carrying the most of that notional with its share.
+
+    A client whose flow sits in one symbol is what drives that symbol's
+    trailing-minute alerts. Two aggregations, both combined map-side: per
+    (session, symbol), then per session over that much smaller table; the
+    top symbol is the minimum of (-notional, symbol), so ties go to the
+    first symbol in binary order.
+    """
+    orders = _orders(decoded).where(F.col("fixlog_session").isNotNull()
+                                    & F.col("Symbol").isNotNull())
+    per_symbol = orders.groupBy("fixlog_session", "Symbol").agg(
+        F.count("*").alias("_orders"),
+        F.coalesce(F.sum("Notional"), F.lit(0)).cast("decimal(28,2)").alias("_notional"))
+    top = F.min(F.struct((-F.col("_notional")).alias("neg"), F.col("Symbol").alias("symbol")))
+    per_session = per_symbol.groupBy("fixlog_session").agg(
+        F.sum("_orders").alias("orders"),
+        F.sum("_notional").cast("decimal(28,2)").alias("gross_notional"),
+        F.count("*").alias("symbols"),
+        top.alias("_top"))
+    top_notional = (-F.col("_top.neg")).cast("decimal(28,2)")
+    return per_session.select(
+        "fixlog_session", "orders", "gross_notional", "symbols",
+        F.col("_top.symbol").alias("top_symbol"), top_notional.alias("top_notional"),
+        F.when(F.col("gross_notional") > 0,
+               top_notional.cast("double") / F.col("gross_notional").cast("double"))
+        .alias("top_share"))

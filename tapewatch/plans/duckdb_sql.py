@@ -572,3 +572,18 @@ SELECT f.destination, l.path, l.line_number,
        ELSE l.value END AS payload
 FROM fix_log_lines l JOIN shipper_flows f
   ON regexp_full_match(l.path, replace(replace(f.file_pattern, '.', '\.'), '*', '.*'))"""
+
+SESSION_SYMBOL_CONCENTRATION_SQL = _DECODED_RECORDS + """,
+ps AS (SELECT fixlog_session, Symbol, COUNT(*) AS n,
+              CAST(coalesce(SUM(Notional), 0) AS DECIMAL(28,2)) AS notional
+       FROM decoded WHERE MessageType = 'NewOrderSingle' AND fixlog_session IS NOT NULL
+         AND Symbol IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY fixlog_session
+                                        ORDER BY notional DESC, Symbol ASC) AS r FROM ps)
+SELECT fixlog_session, SUM(n) AS orders, CAST(SUM(notional) AS DECIMAL(28,2)) AS gross_notional,
+       COUNT(*) AS symbols, first(Symbol) FILTER (WHERE r = 1) AS top_symbol,
+       first(notional) FILTER (WHERE r = 1) AS top_notional,
+       CASE WHEN SUM(notional) > 0
+            THEN CAST(first(notional) FILTER (WHERE r = 1) AS DOUBLE) / CAST(SUM(notional) AS DOUBLE)
+            END AS top_share
+FROM ranked GROUP BY fixlog_session"""

@@ -377,3 +377,8 @@ def ship_log_files(spark: SparkSession, tables_dir: str, flow_id: int = 1,
     """Kept log lines shipped as JSON records by one converting flow."""
     flow = flows.flow_by_id(_flows(spark, tables_dir), flow_id)
     return flows.ship_lines(read_table(spark, tables_dir, "fix_log_lines"), flow, n_shards)
+
+
+def session_symbol_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: gross new-order notional and the share in its top symbol."""
+    return market.session_symbol_concentration(_decoded(spark, tables_dir))

@@ -54,4 +54,6 @@ PAIRS = {
     "net_filled_by_symbol_day": (q.net_filled_by_symbol_day, sql.NET_FILLED_BY_SYMBOL_DAY_SQL),
     "validate_messages": (q.validate_messages, sql.VALIDATE_MESSAGES_SQL),
     "route_flows": (q.route_flows, sql.ROUTE_FLOWS_SQL),
+    "session_symbol_concentration": (q.session_symbol_concentration,
+                                     sql.SESSION_SYMBOL_CONCENTRATION_SQL),
 }
