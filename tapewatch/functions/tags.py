@@ -126,3 +126,11 @@ def notional(price_col: Column, quantity_col: Column) -> Column:
 def side_code(message: Column | str) -> Column:
     """Tag 54, one digit or capital letter."""
     return tag_value(message, "54", SIDE_PATTERN)
+
+
+def text_digest(text: Column | str) -> Column:
+    """A 16-byte MD5 digest of a text, to count distinct long texts without
+    shuffling the texts themselves (a collision among 10^12 distinct texts
+    has a probability near 10^-15)."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.unhex(F.md5(c))

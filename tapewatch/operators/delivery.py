@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.tags import text_digest
 from tapewatch.functions.times import epoch_micros, parse_log_time
 
 RECORD_KEY = ("shard_id", "sequence_number")
@@ -26,12 +27,13 @@ def redelivery_report(bound: DataFrame) -> DataFrame:
     replays (rows - records) and producer retries (records - payloads).
 
     `bound` holds every record row, with a NULL session where the record
-    did not bind.
+    did not bind. Payloads are compared by their 16-byte digest, so the
+    distinct count shuffles digests rather than whole JSON texts.
     """
     stats = bound.groupBy("fixlog_session").agg(
         F.count("*").alias("rows"),
         F.count_distinct(*RECORD_KEY).alias("records"),
-        F.count_distinct("data").alias("payloads"))
+        F.count_distinct(text_digest("data")).alias("payloads"))
     return stats.select(
         "fixlog_session", "rows", "records", "payloads",
         (F.col("rows") - F.col("records")).alias("replays"),

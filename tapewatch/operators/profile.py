@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.tags import tag_value
+from tapewatch.functions.tags import tag_value, text_digest
 from tapewatch.functions.times import parse_log_time, to_minute
 
 
@@ -20,11 +20,12 @@ def _messages(bound: DataFrame) -> DataFrame:
 
 
 def message_type_counts(bound: DataFrame) -> DataFrame:
-    """Per (session, tag-35 text): records and distinct message texts."""
+    """Per (session, tag-35 text): records and distinct message texts
+    (compared by digest, so the distinct count shuffles 16 bytes a row)."""
     typed = _messages(bound).withColumn("msg_type", tag_value("fixlog_message", "35", "[^|]+"))
     return typed.groupBy("fixlog_session", "msg_type").agg(
         F.count("*").alias("records"),
-        F.count_distinct("fixlog_message").alias("messages"))
+        F.count_distinct(text_digest("fixlog_message")).alias("messages"))
 
 
 def tag_frequency(bound: DataFrame) -> DataFrame:
