@@ -131,14 +131,25 @@ def start_alert_chain(spark: SparkSession, records_folder: str, decoded_sink: st
                       available_now: bool = False,
                       name_glob: str | None = None) -> list[StreamingQuery]:
     """Both pumps: records to the decoded sink, and that sink, read as a
-    stream through its commit log, onward to the alert sink."""
-    decode_q = _start(decoded_stream(read_record_stream(spark, records_folder, name_glob)),
-                      decoded_sink, f"{checkpoint}/decode", trigger, available_now)
+    stream through its commit log, onward to the alert sink. Each has its
+    own checkpoint below `checkpoint`, so either can be restarted alone."""
+    decode_q = start_decoded_sink(spark, records_folder, decoded_sink, checkpoint, trigger,
+                                  available_now, name_glob)
     alert_q = start_alerts_from_decoded(spark, decoded_sink, alert_sink, marker_folder,
                                         checkpoint, lateness, trigger, available_now)
     return [decode_q, alert_q]
 
 
+def start_decoded_sink(spark: SparkSession, records_folder: str, decoded_sink: str,
+                       checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+                       available_now: bool = False,
+                       name_glob: str | None = None) -> StreamingQuery:
+    """First pump of the chain: records to the decoded sink (a file sink
+    whose commit log the second pump reads)."""
+    return _start(decoded_stream(read_record_stream(spark, records_folder, name_glob)),
+                  decoded_sink, f"{checkpoint}/decode", trigger, available_now)
+
+
 def start_alerts_from_decoded(spark: SparkSession, decoded_sink: str, alert_sink: str,
                               marker_folder: str, checkpoint: str,
                               lateness: str = DEFAULT_LATENESS, trigger: str = DEFAULT_TRIGGER,

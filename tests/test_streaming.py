@@ -104,3 +104,43 @@ def test_decode_and_dedupe_streams_survive_restart(spark, odd, scratch):
     bad = spark.read.parquet(f"{scratch}/bad")
     assert bad.count() == q.quarantine_bad_records(spark, odd).where(
         "reason = 'not_json'").count()
+
+
+def test_alert_chain_survives_restarts(spark, odd, scratch):
+    paths = _split_records(spark, odd, f"{scratch}/split", 3)
+    source, markers = f"{scratch}/source", f"{scratch}/markers"
+    make_dirs(spark, source)
+    make_dirs(spark, markers)
+    decoded, alerts, ckpt = f"{scratch}/decoded", f"{scratch}/alerts", f"{scratch}/ckpt"
+    fast = "100 milliseconds"
+
+    def start_decode():
+        return pumps.start_decoded_sink(spark, source, decoded, ckpt, trigger=fast,
+                                        name_glob="*.parquet")
+
+    def start_alerts():
+        return pumps.start_alerts_from_decoded(spark, decoded, alerts, markers, ckpt,
+                                               trigger=fast)
+
+    _feed(spark, paths[:1], source)
+    decode_q, alert_q = pumps.start_alert_chain(spark, source, decoded, alerts, markers, ckpt,
+                                                trigger=fast, name_glob="*.parquet")
+    decode_q.processAllAvailable()
+    alert_q.processAllAvailable()
+    alert_q.stop()
+    _feed(spark, paths[1:2], source)
+    decode_q.processAllAvailable()
+    decode_q.stop()
+    _feed(spark, paths[2:], source)
+    alert_q = start_alerts()
+    decode_q = start_decode()
+    decode_q.processAllAvailable()
+    alert_q.processAllAvailable()
+    end_input(spark, markers)
+    _wait_flushed(alert_q)
+    alert_q.stop()
+    decode_q.stop()
+    got = [tuple(r) for r in spark.read.parquet(alerts).collect()]
+    assert diff(got, [tuple(r) for r in q.gross_notional_alerts(spark, odd).collect()]) == ""
+    got_decoded = [tuple(r) for r in spark.read.parquet(decoded).collect()]
+    assert diff(got_decoded, [tuple(r) for r in q.decode_records(spark, odd).collect()]) == ""
