@@ -38,8 +38,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     splits than cores, so for them this is a no-op; only small inputs pay
     one round-robin shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
