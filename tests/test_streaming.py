@@ -144,3 +144,36 @@ def test_alert_chain_survives_restarts(spark, odd, scratch):
     assert diff(got, [tuple(r) for r in q.gross_notional_alerts(spark, odd).collect()]) == ""
     got_decoded = [tuple(r) for r in spark.read.parquet(decoded).collect()]
     assert diff(got_decoded, [tuple(r) for r in q.decode_records(spark, odd).collect()]) == ""
+
+
+def test_session_stats_and_minute_buckets_survive_restart(spark, odd, scratch):
+    paths = _split_records(spark, odd, f"{scratch}/split", 2)
+    source, markers = f"{scratch}/source", f"{scratch}/markers"
+    make_dirs(spark, source)
+    make_dirs(spark, markers)
+    fast = "100 milliseconds"
+
+    def start():
+        return [pumps.start_session_stats(spark, source, f"{scratch}/stats", f"{scratch}/ck1",
+                                          trigger=fast, name_glob="*.parquet"),
+                pumps.start_minute_buckets(spark, source, f"{scratch}/minutes", markers,
+                                           f"{scratch}/ck2", trigger=fast, name_glob="*.parquet")]
+
+    _feed(spark, paths[:1], source)
+    for query in start():
+        query.processAllAvailable()
+        query.stop()
+    _feed(spark, paths[1:], source)
+    stats_q, minutes_q = start()
+    stats_q.processAllAvailable()
+    minutes_q.processAllAvailable()
+    end_input(spark, markers)
+    _wait_flushed(minutes_q)
+    stats_q.stop()
+    minutes_q.stop()
+    stats = [tuple(r) for r in pumps.read_session_stats(spark, f"{scratch}/stats").collect()]
+    assert diff(stats, [tuple(r) for r in q.session_stats(spark, odd).collect()]) == ""
+    minutes = spark.read.parquet(f"{scratch}/minutes")
+    expected = q.notional_per_minute(spark, odd)
+    assert diff([tuple(r) for r in minutes.select(*expected.columns).collect()],
+                [tuple(r) for r in expected.collect()]) == ""
