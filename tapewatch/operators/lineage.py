@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.tags import DIGITS, field_text, tag_value
 from tapewatch.functions.times import epoch_micros, parse_log_time
-from tapewatch.operators.ordering import previous_in_order
+from tapewatch.operators.ordering import materialize, previous_in_order
 
 REPLY_TYPES = ("8", "j")
 
@@ -81,6 +81,9 @@ def fill_mismatch(bound: DataFrame) -> DataFrame:
         field_text(m, "11").alias("_v11"),
         field_text(m, "41").alias("_v41"),
         *[field_text(m, t).alias(f"_v{t}") for t in ECHOED_TAGS])
+    # Both sides of the pairing read these few fields; writing them once
+    # keeps the records from being parsed twice.
+    msgs = materialize(msgs.where(F.col("_type").isin("D", *REPLY_TYPES)))
     values = [f"_v{t}" for t in ECHOED_TAGS]
     orders = (msgs.where(F.col("_type") == "D")
               .select("session", F.col("_v11").alias("clordid"),
