@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 #: Pieces that a worker remembers; beyond that it starts again.
-REMEMBERED = 500_000
-#: Between pieces that are encoded together; its ids are looked up at the start.
-MARK = "\x01"
+REMEMBERED = 800_000
+#: A word of Latin letters that case folding and composition map one to one, and signs behind it.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#*$%&)]*)")
+PROBES = ("Word", "antionedble,", "Éeauxré.", "größte!!", "çÿ###", "I", "Cióníja", "ÀÖØÞß")
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -31,6 +32,27 @@ def id_kind(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def byte_letter(byte: int) -> str:
+    """The letter that stands for a byte in byte-level vocabularies: its Latin-1
+    character, or one from 289 on for those without a visible one."""
+    return chr(323) if byte == 173 else chr(289 + byte - 127) if 127 <= byte <= 160 else chr(byte)
+
+
+BYTE_LETTERS = {code: "".join(map(byte_letter, chr(code).encode())) for code in range(0xC0, 0x100)}
+
+
+class Pieces(dict):
+    """Ids by piece, worked out when a piece is first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+
 class BlankSplitting:
     """Encodes texts as the tokenizer in `definition` does with
     add_special_tokens=False; ids come as little-endian integers of `kind`."""
@@ -42,11 +64,14 @@ class BlankSplitting:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        if self.ids("a b") != self.ids("a") + self.ids("b") or self.ids(" \n"):
-            raise ValueError("this tokenizer doesn't treat the words between blanks on their own")
         self.kind = id_kind(self.tokenizer.get_vocab_size())
-        self.mark = self.ids(MARK)
-        self.known: dict[str, bytes] = {}
+        self.code = "H" if self.kind == "<u2" else "I"
+        if self.whole("a b") != self.whole("a") + self.whole("b") or self.whole(" \n"):
+            raise ValueError("this tokenizer doesn't treat the words between blanks on their own")
+        self.words, self.signs = Pieces(self.word), Pieces(self.whole)
+        # The model alone spares the steps that don't change a plain word; it must agree with the whole tokenizer.
+        agreed = all(self.plain(piece) == self.whole(piece) for piece in PROBES)
+        self.known = Pieces(self.plain if agreed else self.whole)
 
     @classmethod
     def shared(cls, definition: str) -> BlankSplitting:
@@ -56,35 +81,25 @@ class BlankSplitting:
             cls._shared[key] = cls(definition)
         return cls._shared[key]
 
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def learn(self, pieces: list[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        odd = [piece for piece in pieces if MARK in piece] if len(self.mark) == 1 else pieces
-        for piece in odd:
-            self.known[piece] = np.array(self.ids(piece), self.kind).tobytes()
-        plain = [piece for piece in pieces if MARK not in piece] if odd else pieces
-        if odd is pieces or not plain:
-            return
-        groups = [plain[at : at + 256] for at in range(0, len(plain), 256)]
-        encoded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(group) for group in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, encoded, strict=True):
-            ids = np.array(encoding.ids, self.kind)
-            marks = np.flatnonzero(ids == self.mark[0]) * ids.itemsize
-            raw, starts, ends = ids.tobytes(), [0, *(marks + ids.itemsize).tolist()], [*marks.tolist(), ids.nbytes]
-            if len(starts) != len(group):
-                raise ValueError("a word's ids hold the separator's")
-            self.known.update({piece: raw[start:end] for piece, start, end in zip(group, starts, ends, strict=True)})
+    def whole(self, piece: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def word(self, word: str) -> bytes:
+        return array(self.code, [token.id for token in self.tokenizer.model.tokenize(word.translate(BYTE_LETTERS))]).tobytes()
+
+    def plain(self, piece: str) -> bytes:
+        if not (match := PLAIN.fullmatch(piece)):
+            return self.whole(piece)
+        word, signs = match.groups()
+        return self.words[word.lower()] + self.signs[signs] if signs else self.words[word.lower()]
 
     def encode(self, texts: list[str | None], end: int | None = None) -> list[bytes]:
         """The ids of each text, with `end` behind them if given; null is empty."""
-        tail = b"" if end is None else np.array([end], self.kind).tobytes()
-        split = [re.sub("[\t\n\r]", " ", text).split(" ") if text else [] for text in texts]
-        new = [piece for piece in set().union(*split) if piece not in self.known] if split else []
-        if len(self.known) + len(new) > REMEMBERED:
-            new = list(set().union(*split))
-        if new:
-            self.learn(new)
-        return [b"".join(map(self.known.__getitem__, pieces)) + tail for pieces in split]
+        tail = b"" if end is None else array(self.code, [end]).tobytes()
+        out = []
+        for text in texts:
+            out.append(b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" "))) + tail if text else tail)
+            if len(self.known) + len(self.words) > REMEMBERED:
+                for remembered in (self.known, self.words, self.signs):
+                    remembered.clear()
+        return out
