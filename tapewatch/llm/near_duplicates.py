@@ -9,7 +9,8 @@ the recall that is asked for. A trie's nodes are met in sorted order by a join o
 the prefix. Each candidate pair is then checked on the full shingle sets.
 
 Copies of a text are one text throughout, so a group of copies, however large,
-is one leaf. No link between different texts is left out for a group's size.
+is one leaf. In a large family of different texts not all pairs are compared,
+but enough to connect it, and all that could connect it to others.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tapewatch.llm.work import saved, text_slices
 SHINGLE = 5
 TREES = 16
 DEEPEST = 8
+#: Different texts under a node that are all compared with each other.
+BLOCK = 16
 #: Pairs that share fewer of the lowest bits of their min-hashes than a similar pair does by five deviations aren't checked.
 DEVIATIONS = 5
 
@@ -144,17 +147,19 @@ def connected(links: DataFrame) -> DataFrame:
         stars = saved(small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct(), "stars")
 
 
-def similar_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
-    """Links `a`, `b` between different texts, by their digests. `texts` has one
-    row for each different text."""
-    leaves = texts.select("words", "bits", F.explode("nodes").alias("node"))
+def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: float, different: str = "true") -> DataFrame:
+    """Pairs `a`, `b` of texts under a common node, but for those whose min-hashes
+    are too far apart for this similarity."""
     share = (1 - threshold) / 2
     apart = int(64 * share + DEVIATIONS * (64 * share * (1 - share)) ** 0.5)
-    right = leaves.select("node", F.col("words").alias("b"), F.col("bits").alias("other"))
-    pairs = (leaves.withColumnRenamed("words", "a").join(right, "node")
-             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= apart))
-             .select("a", "b").distinct())
-    pairs = saved(pairs, "candidate-pairs")
+    other = right.select(*on, *(F.col(name).alias(f"other_{name}") for name in right.columns if name not in on))
+    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= apart
+    return left.join(other, on).where(F.expr(different) & (F.col("words") < F.col("other_words")) & near).select(
+        F.col("words").alias("a"), F.col("other_words").alias("b")).distinct()
+
+
+def checked(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("words")).distinct().join(texts.select("words", "doc_id"), "words").select(F.col("doc_id").alias(id_col))
     sets = saved(shingle_sets(docs.select(id_col, text_col).join(involved, id_col, "left_semi"), text_col), "shingle-sets")
     first, second = (sets.select(F.col("words").alias(name), F.col("shingles").alias(f"of_{name}")) for name in ("a", "b"))
@@ -164,16 +169,39 @@ def similar_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: s
             .where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b").distinct())
 
 
+def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Links `a`, `b` between different texts, by their digests, and the `root` of
+    each linked `node`. `texts` has one row for each different text.
+
+    A node's texts are compared with each other in blocks, dealt anew in each
+    trie, so that a family of n texts costs some n comparisons, not n squared.
+    That connects families; where a node still has texts of several roots, those
+    are all compared, and no link between them is lost."""
+    leaves = texts.select("words", "bits", F.explode("nodes").alias("node"))
+    sizes = leaves.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.pmod(F.xxhash64("node", "words"), F.ceil(F.col("n") / BLOCK))
+    shared = saved(leaves.join(sizes, "node").withColumn("block", blocks), "shared-nodes")
+    links = saved(checked(saved(candidates(shared, shared, ["node", "block"], threshold), "candidate-pairs"), docs, texts, threshold, id_col, text_col), "links")
+    roots = connected(links)
+    large = shared.where(F.col("n") > BLOCK).join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("root", F.coalesce("root", "words"))
+    split = large.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("node")
+    apart = saved(large.join(split, "node").select("node", "words", "bits", "root"), "split-nodes")
+    rest = saved(candidates(apart, apart, ["node"], threshold, "root != other_root"), "candidate-pairs")
+    if rest.isEmpty():
+        return links, roots
+    more = saved(links.unionByName(checked(rest, docs, texts, threshold, id_col, text_col)).distinct(), "links")
+    return more, connected(more)
+
+
 def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `raw`, `class_id`, `n_links` of the documents that have words."""
     signs = saved(signed(docs, prefix_length(threshold, recall), id_col, text_col), "signatures")
     texts = saved(signs.groupBy("words", "nodes", "bits").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
-    links = saved(similar_texts(docs, texts, threshold, id_col, text_col), "links")
-    roots = connected(links).select(F.col("node").alias("words"), "root")
+    links, roots = linked_texts(docs, texts, threshold, id_col, text_col)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degrees = both.join(texts.select(F.col("words").alias("b"), "copies"), "b").groupBy(F.col("a").alias("words")).agg(F.sum("copies").alias("others"))
     linked = (texts.select("words", "doc_id", "copies").join(degrees, "words", "left").where("copies > 1 or others is not null")
-              .join(roots, "words", "left").withColumn("root", F.coalesce("root", "words")))
+              .join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("root", F.coalesce("root", "words")))
     classes = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     known = linked.join(classes, "root").select("words", "class_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signs.select("doc_id", "raw", "words").join(known, "words", "left").select(
@@ -182,7 +210,8 @@ def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_c
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per document: `doc_id`, `class_id` (the least id of all documents that
-    links lead to), `n_links` (documents linked to it, copies included).
+    links lead to), `n_links` (documents linked to it, copies included; of a family
+    of over BLOCK different texts, those that it was compared with).
 
     Texts without words are like no other and have no links. Repeated rows are
     copies of each other. An empty table gives no rows.
