@@ -143,3 +143,13 @@ def test_near_duplicates_match_brute_force(spark):
     kept = near_duplicates.keep_one_of_each(docs.union(docs.limit(3)))
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == sorted(set(classes.values()))
     assert near_duplicates.near_duplicate_classes(docs.where("false")).count() == 0
+
+
+def test_a_large_family_is_one_class(spark):
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(3000)}" for _ in range(200)]
+    texts = [" ".join([*base[:at], f"edit{i}", *base[at + 1 :]]) for i, at in enumerate(rng.choices(range(200), k=150))]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:50], "another text of its own"])), "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {row.class_id for row in rows if row.doc_id < 200} == {0} and all(row.n_links > 0 for row in rows if row.doc_id < 200)
+    assert [(row.class_id, row.n_links) for row in rows if row.doc_id == 200] == [(200, 0)]
