@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 
-def glob_to_regex(glob: str, star_crosses_slash: bool = True) -> str:
+def glob_to_regex(glob: str, star_crosses_slash: bool = True, any_one: bool = True) -> str:
     """Anchored regex for a glob: `*` any run of characters, `?` one
-    character, everything else literal and case-sensitive.
+    character (itself without `any_one`), everything else literal and
+    case-sensitive.
 
     Log shippers match their pattern against the whole path, where `*` also
     crosses `/`; pass `star_crosses_slash=False` for name-only matching
@@ -17,7 +18,7 @@ def glob_to_regex(glob: str, star_crosses_slash: bool = True) -> str:
     for ch in glob:
         if ch == "*":
             out.append(star)
-        elif ch == "?":
+        elif ch == "?" and any_one:
             out.append(one)
         elif ch.isalnum() and ch.isascii():
             out.append(ch)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOG_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-LOG_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+LOG_TIME_REGEX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -32,13 +31,17 @@ def parse_log_time(text: Column | str) -> Column:
 
 def format_log_time(ts: Column | str) -> Column:
     """Timestamp as log-format text, truncated to milliseconds."""
-    return F.date_format(_as_col(ts), LOG_TIME_FORMAT)
+    text = _as_col(ts).cast("timestamp_ntz").cast("string")
+    # Seconds come without a fraction or with one cut of its last zeros.
+    return F.concat(F.substr(text, F.lit(1), F.lit(10)), F.lit("T"), F.substr(text, F.lit(12), F.lit(8)),
+                    F.lit("."), F.rpad(F.substr(text, F.lit(21), F.lit(3)), 3, "0"))
 
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, without any zone."""
-    c = _as_col(ts)
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), c.cast("timestamp_ntz"))
+    c = _as_col(ts).cast("timestamp_ntz")
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def from_epoch_micros(us: Column | str) -> Column:

@@ -59,7 +59,7 @@ def flow_payload(flow: Flow, line: Column | str = "value") -> Column:
 def route_lines(lines: DataFrame, flows: list[Flow], path_col: str = "path") -> DataFrame:
     """One row per (line, matching flow): `destination, path, line_number,
     payload`. Lines matching no flow produce nothing."""
-    routes = [F.when(F.col(path_col).rlike(glob_to_regex(f.file_pattern)),
+    routes = [F.when(F.col(path_col).rlike(glob_to_regex(f.file_pattern, any_one=False)),
                      F.struct(F.lit(f.destination).alias("destination"),
                               flow_payload(f).alias("payload")))
               for f in flows]
@@ -97,7 +97,7 @@ def envelope_to_json(envelopes: DataFrame, names: tuple[str, ...] = (
 def ship_lines(lines: DataFrame, flow: Flow, n_shards: int = 8) -> DataFrame:
     """Lines of the files `flow` matches as shipped JSON records:
     `path, line_number, json, shard`."""
-    matched = lines.where(F.col("path").rlike(glob_to_regex(flow.file_pattern)))
+    matched = lines.where(F.col("path").rlike(glob_to_regex(flow.file_pattern, any_one=False)))
     names = flow.field_names or ("fixlog_timestamp", "fixlog_session", "fixlog_message")
     return matched.select(
         "path", "line_number", envelope_json("value", names, flow.delimiter or " ").alias("json"),

@@ -8,6 +8,8 @@ state per group.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def approx_top_symbols(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     counts = _orders(decoded).groupBy("Symbol").agg(F.count("*").alias("orders_estimate"))
     total = F.sum("orders_estimate").over(Window.partitionBy())
     return counts.withColumn("_n", total).where(
-        F.col("orders_estimate") >= F.lit(share) * F.col("_n")).select("Symbol", "orders_estimate")
+        F.col("orders_estimate") >= F.lit(Decimal(str(share))) * F.col("_n")).select("Symbol", "orders_estimate")
 
 
 def notional_per_minute(orders: DataFrame) -> DataFrame:

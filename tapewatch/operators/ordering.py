@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch.session import checkpoint_root
+
 
 def index_in_order(df: DataFrame, order_col: str, name: str = "idx", start: int = 0,
                    chunk: int = 1_000_000) -> DataFrame:
@@ -36,12 +38,10 @@ def materialize(df: DataFrame) -> DataFrame:
     The bucketed operators below read their input twice (a local window
     and a small per-bucket table); checkpointing first means the upstream
     work (decoding, de-duplication) runs once and the lineage is cut at a
-    durable point. Without a checkpoint folder the input is recomputed.
+    durable point. The session must name that folder.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _bucketed(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:

@@ -59,11 +59,16 @@ def trailing_totals(df: DataFrame, keys: list[str], time_col: str, sums: dict[st
     names = list(sums)
     payload = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     payload_type = df.select(payload.alias("p")).schema["p"].dataType
+
+    def wide(name: str) -> Column:
+        """The least int has no negative of its own type."""
+        return F.col(name).cast("bigint") if isinstance(dtypes[name], (T.ByteType, T.ShortType, T.IntegerType)) else F.col(name)
+
     base = df.where(F.col(time_col).isNotNull()).select(
         F.struct(*[F.col(k) for k in keys]).alias("_key"),
         epoch_micros(time_col).alias("_t"),
         payload.alias("_row"),
-        *[F.col(sums[n]).alias(f"_v{i}") for i, n in enumerate(names)])
+        *[wide(sums[n]).alias(f"_v{i}") for i, n in enumerate(names)])
     bucket = F.floor(F.col("_t") / F.lit(bucket_us))
     bucket_end = (bucket + 1) * F.lit(bucket_us)
     leave_at = F.col("_t") + F.lit(span_us + 1)

@@ -31,10 +31,11 @@ def _decoded(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return decode.decode_records(_records(spark, tables_dir), keep=keep)
 
 
-def _rolled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _rolled(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
+    """Trailing totals of each new order, with the `carried` columns: whatever is
+    named here goes through the window's shuffle."""
     orders = decode.new_orders(_decoded(spark, tables_dir))
-    return rolling.rolling_gross(orders.select(
-        "Symbol", "Quantity", "Notional", "fixlog_session", "fixlog_message", "event_time"))
+    return rolling.rolling_gross(orders.select("Symbol", "Quantity", "Notional", "event_time", *carried))
 
 
 # Envelopes and decoding.
@@ -80,7 +81,7 @@ def new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each timed new order's trailing-minute gross totals for its symbol."""
-    return _rolled(spark, tables_dir).select(
+    return _rolled(spark, tables_dir, "fixlog_session", "fixlog_message").select(
         "Symbol", "event_time", "fixlog_session", "fixlog_message",
         "TotalGrossQuantity", "TotalGrossNotional", "TotalGrossOrderCount")
 
@@ -109,7 +110,7 @@ def alerts_by_arrival_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending session: how many of its orders alerted."""
-    return alerts.alerts_by_session(_rolled(spark, tables_dir))
+    return alerts.alerts_by_session(_rolled(spark, tables_dir, "fixlog_session"))
 
 
 def alert_counts_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:

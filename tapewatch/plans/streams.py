@@ -19,9 +19,11 @@ from tapewatch.streaming import pumps
 from tapewatch.streaming.rolling import END_OF_INPUT_TIME, end_of_input_marker
 
 FAST_TRIGGER = "100 milliseconds"
-FLUSH_TIMEOUT_S = 600
 
-RECORDS_FILE = "fix_records.parquet"
+
+def records_path(tables_dir: str) -> str:
+    """The records table as a stream source, be it one file or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/fix_records.parquet*"
 
 
 def make_dirs(spark: SparkSession, folder: str) -> None:
@@ -54,8 +56,8 @@ def _layout(spark: SparkSession, name: str) -> dict[str, str]:
 def stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decode pump replayed over the records: its decoded sink."""
     p = _layout(spark, "stream_decode")
-    _run(pumps.start_decode(spark, tables_dir, p["sink"], p["sink2"], p["checkpoint"],
-                            available_now=True, name_glob=RECORDS_FILE))
+    _run(pumps.start_decode(spark, records_path(tables_dir), p["sink"], p["sink2"], p["checkpoint"],
+                            available_now=True))
     return spark.read.parquet(p["sink"])
 
 
@@ -73,13 +75,12 @@ def _flushed(spark: SparkSession, start, p: dict[str, str]) -> None:
         q.processAllAvailable()
     end_input(spark, p["markers"])
     flushed_year = END_OF_INPUT_TIME[:4]
-    deadline = time.time() + FLUSH_TIMEOUT_S
     try:
         for q in queries:
             q.processAllAvailable()
             if not any("watermark" in pr.get("eventTime", {}) for pr in q.recentProgress):
                 continue
-            while time.time() < deadline:
+            while q.isActive:  # the last batch may take long; only its end counts
                 if q.exception() is not None:
                     raise q.exception()
                 marks = [pr.get("eventTime", {}).get("watermark", "") for pr in q.recentProgress]
@@ -87,7 +88,7 @@ def _flushed(spark: SparkSession, start, p: dict[str, str]) -> None:
                     break
                 time.sleep(0.2)
             else:
-                raise TimeoutError("pump did not flush")
+                raise q.exception() or RuntimeError("the pump stopped before it had emitted all rows")
             q.processAllAvailable()
     finally:
         for q in queries:
@@ -98,8 +99,7 @@ def stream_rolling_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rolling-totals pump replayed and flushed: every completed frame."""
     p = _layout(spark, "stream_rolling_gross")
     _flushed(spark, lambda: pumps.start_rolling(
-        spark, tables_dir, p["sink"], p["markers"], p["checkpoint"], trigger=FAST_TRIGGER,
-        name_glob=RECORDS_FILE), p)
+        spark, records_path(tables_dir), p["sink"], p["markers"], p["checkpoint"], trigger=FAST_TRIGGER), p)
     return spark.read.parquet(p["sink"])
 
 
@@ -107,8 +107,7 @@ def stream_gross_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert pump replayed and flushed: its alert sink."""
     p = _layout(spark, "stream_gross_alerts")
     _flushed(spark, lambda: pumps.start_alerts(
-        spark, tables_dir, p["sink"], p["markers"], p["checkpoint"], trigger=FAST_TRIGGER,
-        name_glob=RECORDS_FILE), p)
+        spark, records_path(tables_dir), p["sink"], p["markers"], p["checkpoint"], trigger=FAST_TRIGGER), p)
     return spark.read.parquet(p["sink"])
 
 
@@ -116,16 +115,15 @@ def stream_alert_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both chained pumps replayed and flushed: the alert sink."""
     p = _layout(spark, "stream_alert_chain")
     _flushed(spark, lambda: pumps.start_alert_chain(
-        spark, tables_dir, p["sink2"], p["sink"], p["markers"], p["checkpoint"],
-        trigger=FAST_TRIGGER, name_glob=RECORDS_FILE), p)
+        spark, records_path(tables_dir), p["sink2"], p["sink"], p["markers"], p["checkpoint"],
+        trigger=FAST_TRIGGER), p)
     return spark.read.parquet(p["sink"])
 
 
 def stream_dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The de-duplicating pump replayed: each stream record once."""
     p = _layout(spark, "stream_dedupe_records")
-    _run(pumps.start_dedupe(spark, tables_dir, p["sink"], p["checkpoint"], available_now=True,
-                            name_glob=RECORDS_FILE))
+    _run(pumps.start_dedupe(spark, records_path(tables_dir), p["sink"], p["checkpoint"], available_now=True))
     return spark.read.parquet(p["sink"])
 
 
@@ -133,14 +131,13 @@ def stream_notional_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
     """The minute-bucket pump replayed and flushed: every closed bucket."""
     p = _layout(spark, "stream_notional_per_minute")
     _flushed(spark, lambda: pumps.start_minute_buckets(
-        spark, tables_dir, p["sink"], p["markers"], p["checkpoint"], trigger=FAST_TRIGGER,
-        name_glob=RECORDS_FILE), p)
+        spark, records_path(tables_dir), p["sink"], p["markers"], p["checkpoint"], trigger=FAST_TRIGGER), p)
     return spark.read.parquet(p["sink"])
 
 
 def stream_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session-statistics pump replayed: its current table."""
     p = _layout(spark, "stream_session_stats")
-    _run(pumps.start_session_stats(spark, tables_dir, p["sink"], p["checkpoint"],
-                                   available_now=True, name_glob=RECORDS_FILE))
+    _run(pumps.start_session_stats(spark, records_path(tables_dir), p["sink"], p["checkpoint"],
+                                   available_now=True))
     return pumps.read_session_stats(spark, p["sink"])

@@ -30,25 +30,6 @@ def build_session(master: str = "local[*]", app_name: str = "tapewatch",
     return builder.getOrCreate()
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one large row group reads as a single task, which
-    would leave every per-row parse on one core. Large tables have far more
-    splits than cores, so for them this is a no-op; only small inputs pay
-    one round-robin shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

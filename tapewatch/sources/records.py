@@ -9,6 +9,9 @@ leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,43 +29,33 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
-_CORRUPT = "_corrupt_record"
-_ENVELOPE_JSON_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in FIXLOG_NAMES + LEGACY_NAMES]
-    + [T.StructField(_CORRUPT, T.StringType())])
-
 # Reasons a record is set aside, in the order they are checked.
 QUARANTINE_REASONS = ("not_json", "no_envelope", "null_message", "null_session", "bad_time")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet records table with the declared schema (no inference),
-    spread over all cores when the table has fewer splits than that."""
-    from tapewatch.session import spread_small_input
-
-    return spread_small_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
+    """Read a Parquet records table with the declared schema (no inference)."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def bind_envelopes(records: DataFrame, data_col: str = "data") -> DataFrame:
     """Add `is_object`, `name_set` and the three envelope columns.
 
-    `is_object` is true when `data` parses as a JSON object (empty and
-    truncated text do not). `name_set` is 'fixlog', 'legacy' or 'none'
+    `is_object` is true when `data` is one JSON object and nothing else (empty
+    and truncated text, or more behind the object, are not). `name_set` is 'fixlog', 'legacy' or 'none'
     (NULL for non-objects); missing keys and JSON nulls give NULL values.
     """
     data = F.col(data_col)
-    parsed = F.from_json(data, _ENVELOPE_JSON_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    keys = F.json_object_keys(data)
+    # In brackets, text behind the object breaks the list or makes it longer.
+    parsed = F.from_json(F.concat(F.lit("["), data, F.lit("]")), "array<map<string,string>>")
     # Parse once, as a one-element generator: filters on the parsed value
     # then stay above it and reuse it, instead of being pushed down into
     # the scan and parsing the JSON a second time there.
-    out = records.select("*", F.inline(F.array(F.struct(parsed.alias("_env"),
-                                                        keys.alias("_keys")))))
-    is_object = (F.col("_keys").isNotNull() & F.col("_env").isNotNull()
-                 & F.col(f"_env.{_CORRUPT}").isNull())
-    has_fixlog = F.arrays_overlap(F.col("_keys"), F.array(*[F.lit(n) for n in FIXLOG_NAMES]))
-    has_legacy = F.arrays_overlap(F.col("_keys"), F.array(*[F.lit(n) for n in LEGACY_NAMES]))
+    out = records.select("*", F.inline(F.array(F.struct(parsed.alias("_list")))))
+    out = out.withColumn("_env", F.when(F.size("_list") == 1, F.get("_list", F.lit(0))))
+    is_object = F.col("_env").isNotNull()
+    has_fixlog, has_legacy = (reduce(or_, (F.map_contains_key("_env", n) for n in names))
+                              for names in (FIXLOG_NAMES, LEGACY_NAMES))
     name_set = (F.when(~F.col("is_object"), F.lit(None).cast("string"))
                 .when(has_fixlog, "fixlog").when(has_legacy, "legacy").otherwise("none"))
     out = out.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
@@ -70,9 +63,9 @@ def bind_envelopes(records: DataFrame, data_col: str = "data") -> DataFrame:
     for new, legacy in zip(FIXLOG_NAMES, LEGACY_NAMES):
         out = out.withColumn(
             new,
-            F.when(F.col("name_set") == "fixlog", F.col(f"_env.{new}"))
-            .when(F.col("name_set") == "legacy", F.col(f"_env.{legacy}")))
-    return out.drop("_env", "_keys")
+            F.when(F.col("name_set") == "fixlog", F.try_element_at("_env", F.lit(new)))
+            .when(F.col("name_set") == "legacy", F.try_element_at("_env", F.lit(legacy))))
+    return out.drop("_env", "_list")
 
 
 def quarantine_reason() -> Column:

@@ -28,7 +28,7 @@ def load_symbols(lines: DataFrame, line_no_col: str = "line_no",
             .where((F.col("ticker") != "") & (F.col("ticker") != HEADER_TICKER)))
     numbered = index_in_order(kept, "line_no", name="symbol_idx")
     return numbered.select(F.col("symbol_idx").cast("int"), F.col("line_no").cast("int"),
-                           "ticker")
+                           "ticker").orderBy("symbol_idx")
 
 
 def read_symbol_csv(spark: SparkSession, path: str) -> DataFrame:

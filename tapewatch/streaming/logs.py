@@ -44,7 +44,7 @@ def shipped_batch(lines: DataFrame, flow: Flow, n_shards: int,
         root = mount_root.rstrip("/")
         numbered = numbered.withColumn(
             "path", F.concat(F.lit("/"), F.expr(f"substr(path, {len(root) + 2})")))
-    matched = numbered.where(F.col("path").rlike(glob_to_regex(flow.file_pattern)))
+    matched = numbered.where(F.col("path").rlike(glob_to_regex(flow.file_pattern, any_one=False)))
     names = flow.field_names or DEFAULT_NAMES
     return matched.select(
         "path", "line_number",

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators import decode, stats
 from tapewatch.operators.alerts import ALERT_LIMIT, alerts_from_rolling
-from tapewatch.functions.times import parse_log_time, to_minute
+from tapewatch.functions.times import epoch_micros, parse_log_time, to_minute
 from tapewatch.operators.delivery import RECORD_COLUMNS, RECORD_KEY
 from tapewatch.sources import records as rec
 from tapewatch.streaming.rolling import rolling_gross_stream
@@ -178,7 +178,7 @@ def minute_buckets_stream(decoded: DataFrame, lateness: str = DEFAULT_LATENESS)
     """Per symbol and minute of event time: orders, quantity and gross, buy
     and sell notional, emitted once the watermark closes the minute."""
     orders = decode.new_orders(decoded).where(F.col("event_time").isNotNull())
-    orders = orders.withColumn("_wm_time", F.col("event_time").cast("timestamp"))
+    orders = orders.withColumn("_wm_time", F.timestamp_micros(epoch_micros("event_time")))
     orders = orders.withWatermark("_wm_time", lateness)
     grouped = orders.groupBy("Symbol", F.window("_wm_time", "1 minute").alias("_w")).agg(
         F.min(to_minute("event_time")).alias("minute_start"),

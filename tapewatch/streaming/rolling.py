@@ -172,7 +172,7 @@ def rolling_gross_stream(orders: DataFrame, lateness: str = "30 minutes",
         # pandas timestamps end in 2262; the watermark column reaches the
         # state function, so it is clamped there (a row that far out only
         # pushes the watermark forward, as any future time would).
-        "_wm_time": F.least(F.col(time_col).cast("timestamp"), F.lit(WATERMARK_CEILING).cast("timestamp")),
+        "_wm_time": F.timestamp_micros(F.least(epoch_micros(time_col), epoch_micros(F.lit(WATERMARK_CEILING)))),
         "t_us": epoch_micros(time_col),
         "qty": F.col("Quantity").cast("long"),
         "_cents": (F.col("Notional") * 100).cast("long"),
