@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.llm.decontaminate import words_of
@@ -32,8 +34,10 @@ TREES = 16
 DEEPEST = 8
 #: Different texts under a node that are all compared with each other.
 BLOCK = 16
-#: Pairs that share fewer of the lowest bits of their min-hashes than a similar pair does by five deviations aren't checked.
+#: Min-hashes of which four bits each are kept in a sketch. Pairs that differ in more of them than a similar pair does by five deviations aren't checked.
+SKETCHED = 64
 DEVIATIONS = 5
+EACH_FOURTH = 0x1111111111111111
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, deepest: int = DEEPEST) -> int:
@@ -69,14 +73,14 @@ def shingle_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, lis
 
 
 def signatures(hashes: np.ndarray, count: np.ndarray, prefix: int, trees: int = TREES) -> tuple[np.ndarray, np.ndarray]:
-    """For each text that has shingles: its node in each trie, and the lowest bits
-    of its min-hashes."""
+    """For each text that has shingles: its node in each trie, and the sketch of its
+    min-hashes in 64-bit words."""
     rng = np.random.default_rng(20)
     own = count[count > 0]
     starts = np.cumsum(own) - own
     low = (hashes >> np.uint64(32)).astype(np.uint32)
     nodes = np.zeros((len(own), trees), np.uint64)
-    bits = np.zeros(len(own), np.uint64)
+    bits = np.zeros((len(own), SKETCHED // 16), np.uint64)
     for tree in range(trees):
         nodes[:, tree] = tree + 1
         for level in range(prefix):
@@ -87,14 +91,14 @@ def signatures(hashes: np.ndarray, count: np.ndarray, prefix: int, trees: int =
             least = np.minimum.reduceat(values + term, starts).astype(np.uint64) if len(own) else np.zeros(0, np.uint64)
             nodes[:, tree] = (nodes[:, tree] ^ least) * np.uint64(0x9E3779B97F4A7C15)
             nodes[:, tree] ^= nodes[:, tree] >> np.uint64(31)
-            place = (tree * prefix + level) % 64
-            bits ^= (least * np.uint64(0x9E3779B1) >> np.uint64(17) & np.uint64(1)) << np.uint64(place)
+            word, place = divmod((tree * prefix + level) % SKETCHED, 16)
+            bits[:, word] ^= (least * np.uint64(0x9E3779B1) >> np.uint64(17) & np.uint64(15)) << np.uint64(4 * place)
     return nodes, bits
 
 
 def signed(docs: DataFrame, prefix: int, id_col: str, text_col: str) -> DataFrame:
     """`doc_id`, `raw` (a hash of the text as it is), `words` (digest of its words),
-    `nodes`, `bits`, for documents that have words."""
+    `size` (different shingles), `nodes`, `bits`, for documents that have words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,15 +106,16 @@ def signed(docs: DataFrame, prefix: int, id_col: str, text_col: str) -> DataFram
             for part in text_slices(batch.column(2)):
                 hashes, count, digests = shingle_hashes(part)
                 nodes, bits = signatures(hashes, count, prefix)
+                sizes = [len(np.unique(x)) for x in np.split(hashes, np.cumsum(count)[:-1]) if len(x)]
                 some = pa.array(np.flatnonzero(count > 0) + at)
-                trees = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1, dtype=np.int32) * TREES), pa.array(nodes.reshape(-1).view(np.int64)))
+                trees, sketch = (pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1).view(np.int64))) for x in (nodes, bits))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(some), batch.column(1).take(some), pa.array([x for x in digests if x], pa.binary()), trees, pa.array(bits.view(np.int64))],
-                    names=["doc_id", "raw", "words", "nodes", "bits"])
+                    [batch.column(0).take(some), batch.column(1).take(some), pa.array([x for x in digests if x], pa.binary()), pa.array(sizes, pa.int64()), trees, sketch],
+                    names=["doc_id", "raw", "words", "size", "nodes", "bits"])
                 at += len(part)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("raw"), text_col).mapInArrow(
-        sign, "doc_id bigint, raw bigint, words binary, nodes array<bigint>, bits bigint")
+        sign, "doc_id bigint, raw bigint, words binary, size bigint, nodes array<bigint>, bits array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, text_col: str) -> DataFrame:
@@ -148,13 +153,21 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: float, different: str = "true") -> DataFrame:
-    """Pairs `a`, `b` of texts under a common node, but for those whose min-hashes
-    are too far apart for this similarity."""
-    share = (1 - threshold) / 2
-    apart = int(64 * share + DEVIATIONS * (64 * share * (1 - share)) ** 0.5)
+    """Pairs `a`, `b` of texts under a common node, but for those whose sizes or
+    min-hashes are too far apart for this similarity."""
+    share = (1 - threshold) * 15 / 16
+    apart = int(SKETCHED * share + DEVIATIONS * (SKETCHED * share * (1 - share)) ** 0.5)
+
+    def unlike(word: int) -> Column:
+        """How many groups of four bits differ."""
+        bits = F.get("bits", F.lit(word)).bitwiseXOR(F.get("other_bits", F.lit(word)))
+        half = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(half.bitwiseOR(F.shiftrightunsigned(half, 2)).bitwiseAND(F.lit(EACH_FOURTH)))
+
     other = right.select(*on, *(F.col(name).alias(f"other_{name}") for name in right.columns if name not in on))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= apart
-    return left.join(other, on).where(F.expr(different) & (F.col("words") < F.col("other_words")) & near).select(
+    near = reduce(add, map(unlike, range(SKETCHED // 16))) <= apart
+    alike = F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - 1e-6
+    return left.join(other, on).where(F.expr(different) & alike & (F.col("words") < F.col("other_words")) & near).select(
         F.col("words").alias("a"), F.col("other_words").alias("b")).distinct()
 
 
@@ -177,7 +190,7 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
     trie, so that a family of n texts costs some n comparisons, not n squared.
     That connects families; where a node still has texts of several roots, those
     are all compared, and no link between them is lost."""
-    leaves = texts.select("words", "bits", F.explode("nodes").alias("node"))
+    leaves = texts.select("words", "size", "bits", F.explode("nodes").alias("node"))
     sizes = leaves.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.pmod(F.xxhash64("node", "words"), F.ceil(F.col("n") / BLOCK))
     shared = saved(leaves.join(sizes, "node").withColumn("block", blocks), "shared-nodes")
@@ -185,7 +198,7 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
     roots = connected(links)
     large = shared.where(F.col("n") > BLOCK).join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("root", F.coalesce("root", "words"))
     split = large.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("node")
-    apart = saved(large.join(split, "node").select("node", "words", "bits", "root"), "split-nodes")
+    apart = saved(large.join(split, "node").select("node", "words", "size", "bits", "root"), "split-nodes")
     rest = saved(candidates(apart, apart, ["node"], threshold, "root != other_root"), "candidate-pairs")
     if rest.isEmpty():
         return links, roots
@@ -196,7 +209,7 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
 def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `raw`, `class_id`, `n_links` of the documents that have words."""
     signs = saved(signed(docs, prefix_length(threshold, recall), id_col, text_col), "signatures")
-    texts = saved(signs.groupBy("words", "nodes", "bits").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
+    texts = saved(signs.groupBy("words", "size", "nodes", "bits").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
     links, roots = linked_texts(docs, texts, threshold, id_col, text_col)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degrees = both.join(texts.select(F.col("words").alias("b"), "copies"), "b").groupBy(F.col("a").alias("words")).agg(F.sum("copies").alias("others"))
