@@ -38,6 +38,8 @@ BLOCK = 16
 SKETCHED = 64
 DEVIATIONS = 5
 EACH_FOURTH = 0x1111111111111111
+#: Parities kept of a text's shingle set, a bit for each group of hashes.
+PARITIES = 1024
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, deepest: int = DEEPEST) -> int:
@@ -96,9 +98,17 @@ def signatures(hashes: np.ndarray, count: np.ndarray, prefix: int, trees: int =
     return nodes, bits
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of shingles in each group of hashes, in 64-bit
+    words. Two sets differ in at least as many shingles as in parities."""
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signed(docs: DataFrame, prefix: int, id_col: str, text_col: str) -> DataFrame:
     """`doc_id`, `raw` (a hash of the text as it is), `words` (digest of its words),
-    `size` (different shingles), `nodes`, `bits`, for documents that have words."""
+    `size` (different shingles), `nodes`, `bits`, `odd` (parities), for documents that
+    have words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,16 +116,17 @@ def signed(docs: DataFrame, prefix: int, id_col: str, text_col: str) -> DataFram
             for part in text_slices(batch.column(2)):
                 hashes, count, digests = shingle_hashes(part)
                 nodes, bits = signatures(hashes, count, prefix)
-                sizes = [len(np.unique(x)) for x in np.split(hashes, np.cumsum(count)[:-1]) if len(x)]
+                sets = [np.unique(x) for x in np.split(hashes, np.cumsum(count)[:-1]) if len(x)]
+                odd = np.array([parities(x) for x in sets], np.int64).reshape(len(sets), PARITIES // 64)
                 some = pa.array(np.flatnonzero(count > 0) + at)
-                trees, sketch = (pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1).view(np.int64))) for x in (nodes, bits))
+                trees, sketch, parity = (pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1).view(np.int64))) for x in (nodes, bits, odd))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(some), batch.column(1).take(some), pa.array([x for x in digests if x], pa.binary()), pa.array(sizes, pa.int64()), trees, sketch],
-                    names=["doc_id", "raw", "words", "size", "nodes", "bits"])
+                    [batch.column(0).take(some), batch.column(1).take(some), pa.array([x for x in digests if x], pa.binary()), pa.array(map(len, sets), pa.int64()), trees, sketch, parity],
+                    names=["doc_id", "raw", "words", "size", "nodes", "bits", "odd"])
                 at += len(part)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("raw"), text_col).mapInArrow(
-        sign, "doc_id bigint, raw bigint, words binary, size bigint, nodes array<bigint>, bits array<bigint>")
+        sign, "doc_id bigint, raw bigint, words binary, size bigint, nodes array<bigint>, bits array<bigint>, odd array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, text_col: str) -> DataFrame:
@@ -152,9 +163,10 @@ def connected(links: DataFrame) -> DataFrame:
         stars = saved(small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct(), "stars")
 
 
-def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: float, different: str = "true") -> DataFrame:
+def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: float, also: Column | None = None) -> DataFrame:
     """Pairs `a`, `b` of texts under a common node, but for those whose sizes or
-    min-hashes are too far apart for this similarity."""
+    min-hashes are too far apart for this similarity. `also` may set a further
+    condition on the columns of both; those of the second begin with `other_`."""
     share = (1 - threshold) * 15 / 16
     apart = int(SKETCHED * share + DEVIATIONS * (SKETCHED * share * (1 - share)) ** 0.5)
 
@@ -167,10 +179,18 @@ def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: floa
     other = right.select(*on, *(F.col(name).alias(f"other_{name}") for name in right.columns if name not in on))
     near = reduce(add, map(unlike, range(SKETCHED // 16))) <= apart
     alike = F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - 1e-6
-    return left.join(other, on).where(F.expr(different) & alike & (F.col("words") < F.col("other_words")) & near).select(
+    return left.join(other, on).where((F.lit(True) if also is None else also) & alike & (F.col("words") < F.col("other_words")) & near).select(
         F.col("words").alias("a"), F.col("other_words").alias("b")).distinct()
 
 
+def may_connect(threshold: float) -> Column:
+    """Whether two texts have different roots and parities that a similar pair can
+    have. No similar pair fails this."""
+    differing = reduce(add, (F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get("other_odd", F.lit(i)))) for i in range(PARITIES // 64)))
+    most = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold))
+    return (F.col("root") != F.col("other_root")) & (differing <= most + 1e-6)
+
+
 def checked(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("words")).distinct().join(texts.select("words", "doc_id"), "words").select(F.col("doc_id").alias(id_col))
@@ -189,7 +209,7 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
     A node's texts are compared with each other in blocks, dealt anew in each
     trie, so that a family of n texts costs some n comparisons, not n squared.
     That connects families; where a node still has texts of several roots, those
-    are all compared, and no link between them is lost."""
+    whose parities allow a link are all compared, and no link between them is lost."""
     leaves = texts.select("words", "size", "bits", F.explode("nodes").alias("node"))
     sizes = leaves.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.pmod(F.xxhash64("node", "words"), F.ceil(F.col("n") / BLOCK))
@@ -198,8 +218,8 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
     roots = connected(links)
     large = shared.where(F.col("n") > BLOCK).join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("root", F.coalesce("root", "words"))
     split = large.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("node")
-    apart = saved(large.join(split, "node").select("node", "words", "size", "bits", "root"), "split-nodes")
-    rest = saved(candidates(apart, apart, ["node"], threshold, "root != other_root"), "candidate-pairs")
+    apart = saved(large.join(split, "node").join(texts.select("words", "odd"), "words").select("node", "words", "size", "bits", "odd", "root"), "split-nodes")
+    rest = saved(candidates(apart, apart, ["node"], threshold, may_connect(threshold)), "candidate-pairs")
     if rest.isEmpty():
         return links, roots
     more = saved(links.unionByName(checked(rest, docs, texts, threshold, id_col, text_col)).distinct(), "links")
@@ -209,7 +229,7 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
 def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `raw`, `class_id`, `n_links` of the documents that have words."""
     signs = saved(signed(docs, prefix_length(threshold, recall), id_col, text_col), "signatures")
-    texts = saved(signs.groupBy("words", "size", "nodes", "bits").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
+    texts = saved(signs.groupBy("words", "size", "nodes", "bits", "odd").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
     links, roots = linked_texts(docs, texts, threshold, id_col, text_col)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degrees = both.join(texts.select(F.col("words").alias("b"), "copies"), "b").groupBy(F.col("a").alias("words")).agg(F.sum("copies").alias("others"))

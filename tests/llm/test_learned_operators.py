@@ -153,3 +153,14 @@ def test_a_large_family_is_one_class(spark):
     rows = near_duplicates.near_duplicate_classes(docs).collect()
     assert {row.class_id for row in rows if row.doc_id < 200} == {0} and all(row.n_links > 0 for row in rows if row.doc_id < 200)
     assert [(row.class_id, row.n_links) for row in rows if row.doc_id == 200] == [(200, 0)]
+
+
+def test_parities_never_differ_in_more_groups_than_the_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    for size, changed in [(1, 1), (40, 3), (150, 16), (150, 60), (5000, 900)]:
+        first = np.unique(rng.integers(1 << 63, size=size, dtype=np.uint64))
+        second = np.unique(np.concatenate([first[changed:], rng.integers(1 << 63, size=changed, dtype=np.uint64)]))
+        bits = near_duplicates.parities(first) ^ near_duplicates.parities(second)
+        differing = int(np.unpackbits(bits.view(np.uint8)).sum())
+        assert differing <= len(np.setxor1d(first, second))
+        assert changed > 60 or differing >= changed
