@@ -380,6 +380,41 @@ SELECT session, COUNT(DISTINCT v11) FILTER (WHERE typ = 'D') AS orders,
        CASE WHEN fills + rejects > 0 THEN rejects / (fills + rejects) END AS reject_share
 FROM m WHERE typ IN ('D', '8', 'j') GROUP BY session"""
 
+_TIMED_LINES = "WITH " + _BOUND + f""",
+lines AS MATERIALIZED (
+  SELECT DISTINCT fixlog_timestamp, fixlog_session, fixlog_message, {log_time('fixlog_timestamp')} AS t,
+         fixlog_session AS session, fixlog_message AS whole
+  FROM env WHERE t IS NOT NULL AND session IS NOT NULL AND whole IS NOT NULL),""" + _decode_from(
+    "lines", "t, session, whole,")
+
+ORDER_OUTCOMES_SQL = _TIMED_LINES + r""",
+m AS (SELECT *, row_number() OVER () AS line, nullif(regexp_extract(whole, '\|11=([0-9]+)\|', 1), '') AS clordid,
+             nullif(regexp_extract(whole, '\|41=([0-9]+)\|', 1), '') AS answers FROM decoded),
+o AS (SELECT * FROM m WHERE MessageType = 'NewOrderSingle'),
+r AS (SELECT m.session, m.answers, m.t, m.MessageType, max(o.t) AS order_t
+      FROM m JOIN o ON m.session = o.session AND m.answers = o.clordid AND o.t <= m.t
+      WHERE m.MessageType IN ('Execution', 'BusinessReject') GROUP BY ALL),
+f AS (SELECT session, answers, order_t, min(t) AS reply_t,
+             arg_min(MessageType, (t, MessageType = 'BusinessReject')) AS kind FROM r GROUP BY ALL)
+SELECT o.session, o.clordid, o.t AS order_time, o.Symbol, o.Side, o.Quantity, o.Price,
+       CASE f.kind WHEN 'Execution' THEN 'filled' WHEN 'BusinessReject' THEN 'rejected' ELSE 'open' END AS outcome,
+       f.reply_t AS reply_time
+FROM o LEFT JOIN f ON o.session = f.session AND o.clordid = f.answers AND o.t = f.order_t"""
+
+RUN_REPORT_SQL = _TIMED_LINES + """,
+own AS (SELECT d.whole, d.t, d.session, d.MessageType, arg_max(s.session_id, (s.started_at, s.session_id)) AS session_id
+        FROM decoded d JOIN fix_sessions s ON s.pid || '@' || s.host = d.session AND s.started_at <= d.t GROUP BY ALL),
+c AS (SELECT session_id, COUNT(*) AS messages, MAX(t) AS last_t,
+             COUNT(*) FILTER (WHERE MessageType = 'NewOrderSingle') AS orders,
+             COUNT(*) FILTER (WHERE MessageType = 'Execution') AS fills,
+             COUNT(*) FILTER (WHERE MessageType = 'BusinessReject') AS rejects FROM own GROUP BY 1)
+SELECT s.session_id, s.pid || '@' || s.host AS session, coalesce(messages, 0) AS messages,
+       coalesce(orders, 0) AS orders, coalesce(fills, 0) AS fills, coalesce(rejects, 0) AS rejects,
+       coalesce(s.minutes, 10) AS requested_minutes, epoch_us(last_t - s.started_at) / 1e6 AS ran_seconds,
+       coalesce(s.reject_rate, 0) AS requested_rate,
+       CASE WHEN fills + rejects > 0 THEN rejects / (fills + rejects) END AS reject_share
+FROM fix_sessions s LEFT JOIN c USING (session_id)"""
+
 REPLY_LATENCY_BY_SESSION_SQL = _ENV + _IDS.replace(
     "AS orig\n", f"AS orig, {log_time(_tag('52', '[^|]*'))} AS sent\n") + """,
 p AS (SELECT fixlog_session, CASE WHEN typ = 'D' THEN clordid ELSE orig END AS id,

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.operators import alerts, blotter, decode, delivery, encode, flows, logbook, market
+from tapewatch.operators import alerts, blotter, decode, delivery, encode, flows, logbook, market, outcomes
 from tapewatch.operators import synth
 from tapewatch.sources import records as rec
 from tapewatch.sources import symbols as sym
@@ -28,12 +28,15 @@ def _run_folder(table: str, run_id: str) -> str:
 
 
 def decode_records_job(spark: SparkSession, records_path: str, decoded_sink: str,
-                       quarantine_sink: str, run_id: str | None = None) -> str:
-    """Decode a records table: failing records to the quarantine table,
-    decoded rows appended to the decoded table. Returns the run id."""
+                       quarantine_sink: str, run_id: str | None = None,
+                       reasons: tuple[str, ...] = ("not_json",)) -> str:
+    """Decode a records table: records that fail for one of `reasons` to the
+    quarantine table, decoded rows appended to the decoded table. Every JSON
+    object is decoded, also one that is quarantined for a missing value.
+    Returns the run id."""
     run_id = run_id or uuid.uuid4().hex
     bound = rec.bind_envelopes(rec.read_records(spark, records_path))
-    bad = bound.withColumn("reason", rec.quarantine_reason()).where(F.col("reason").isNotNull())
+    bad = bound.withColumn("reason", rec.quarantine_reason()).where(F.col("reason").isin(*reasons))
     append_table(bad.select("shard_id", "sequence_number", "arrival_ts", "reason", "data"),
                  _run_folder(quarantine_sink, run_id))
     append_table(decode.decode_messages(bound.where("is_object")),
@@ -45,7 +48,8 @@ def gross_notional_alert_job(spark: SparkSession, records_path: str, decoded_sin
                              alert_sink: str, quarantine_sink: str) -> str:
     """Replay shipped records: quarantine unusable records, append decoded
     rows, then append one alert per order above the limit."""
-    run_id = decode_records_job(spark, records_path, decoded_sink, quarantine_sink)
+    run_id = decode_records_job(spark, records_path, decoded_sink, quarantine_sink,
+                                reasons=rec.QUARANTINE_REASONS)
     decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(_run_folder(decoded_sink, run_id))
     append_table(alerts.gross_notional_alerts(decode.new_orders(decoded)),
                  _run_folder(alert_sink, run_id))
@@ -66,6 +70,12 @@ def log_file_alert_job(spark: SparkSession, log_folder: str, decoded_sink: str,
     return run_id
 
 
+def order_outcomes_job(spark: SparkSession, records_path: str, out: str) -> None:
+    """Write the table of orders with their outcomes."""
+    bound = rec.bind_envelopes(rec.read_records(spark, records_path))
+    overwrite_table(outcomes.order_outcomes(bound), out)
+
+
 def dedupe_records_job(spark: SparkSession, records_path: str, out: str) -> None:
     """Write the records table with redelivered copies removed."""
     overwrite_table(delivery.dedupe_records(rec.read_records(spark, records_path)), out)

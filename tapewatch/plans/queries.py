@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions import tags
 from tapewatch.functions.globs import glob_to_regex
 from tapewatch.operators import (
-    alerts, blotter, decode, delivery, encode, flows, lineage, logbook, market, profile, rolling,
+    alerts, blotter, decode, delivery, encode, flows, lineage, logbook, market, outcomes, profile, rolling,
     stats, synth,
 )
 from tapewatch.session import read_table
@@ -196,6 +196,16 @@ def reply_latency_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.reply_latency_by_session(_bound(spark, tables_dir))
 
 
+def order_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shipped order with its fill or reject and when that came."""
+    return outcomes.order_outcomes(_bound(spark, tables_dir))
+
+
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logging run's messages, running time and reject share beside what it was asked for."""
+    return outcomes.run_report(_bound(spark, tables_dir), read_table(spark, tables_dir, "fix_sessions"))
+
+
 # Delivery.
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ PAIRS = {
     "fill_mismatch": (q.fill_mismatch, sql.FILL_MISMATCH_SQL),
     "reject_rate_by_session": (q.reject_rate_by_session, sql.REJECT_RATE_BY_SESSION_SQL),
     "reply_latency_by_session": (q.reply_latency_by_session, sql.REPLY_LATENCY_BY_SESSION_SQL),
+    "order_outcomes": (q.order_outcomes, sql.ORDER_OUTCOMES_SQL),
+    "run_report": (q.run_report, sql.RUN_REPORT_SQL),
     "session_stats": (q.session_stats, sql.SESSION_STATS_SQL),
     "file_session_stats": (q.file_session_stats, sql.FILE_SESSION_STATS_SQL),
     "file_inventory": (q.file_inventory, sql.FILE_INVENTORY_SQL),
