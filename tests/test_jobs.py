@@ -143,3 +143,11 @@ def test_orders_to_fix_logs_job(spark, odd, scratch):
     for lines in files.values():
         times = [line.split(" ", 1)[0] for line in lines]
         assert times == sorted(times)
+
+
+def test_decode_job_sets_aside_only_what_it_cannot_decode(spark, data_root, scratch):
+    records = f"{data_root}/odd/fix_records.parquet"
+    jobs.decode_records_job(spark, records, f"{scratch}/decoded", f"{scratch}/quarantine")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert {row.reason for row in bad.select("reason").distinct().collect()} == {"not_json"}
+    assert spark.read.parquet(f"{scratch}/decoded").count() + bad.count() == spark.read.parquet(records).count()
