@@ -9,8 +9,8 @@ the recall that is asked for. A trie's nodes are met in sorted order by a join o
 the prefix. Each candidate pair is then checked on the full shingle sets.
 
 Copies of a text are one text throughout, so a group of copies, however large,
-is one leaf. In a large family of different texts not all pairs are compared,
-but enough to connect it, and all that could connect it to others.
+is one leaf. A large family of different texts is connected first, by few of its
+pairs; then all its pairs are compared, part by part, to count each text's links.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ from tapewatch.llm.work import saved, text_slices
 SHINGLE = 5
 TREES = 16
 DEEPEST = 8
-#: Different texts under a node that are all compared with each other.
+#: Different texts under a node that are all compared with each other before families are known.
 BLOCK = 16
+#: Texts of a large family that are compared at once with as many others.
+PART = 128
 #: Min-hashes of which four bits each are kept in a sketch. Pairs that differ in more of them than a similar pair does by five deviations aren't checked.
 SKETCHED = 64
 DEVIATIONS = 5
@@ -202,14 +204,64 @@ def checked(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: floa
             .where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b").distinct())
 
 
-def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Links `a`, `b` between different texts, by their digests, and the `root` of
-    each linked `node`. `texts` has one row for each different text.
+def linked_copies(shingles: pa.ListArray, copies: np.ndarray, first: int, threshold: float) -> np.ndarray:
+    """For each set, the copies of all sets that are similar to it: each of the
+    `first` sets is compared with those after them, or with each other if there
+    are none."""
+    ends = shingles.offsets.to_numpy()
+    ends, sizes = ends - ends[0], np.diff(ends)
+    codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
+    own, others = np.zeros(len(codes), bool), np.zeros(len(sizes), np.int64)
+    for at in range(first):
+        start = at + 1 if first == len(sizes) else first
+        if start == len(sizes):
+            break
+        mine = codes[ends[at] : ends[at + 1]]
+        own[mine] = True
+        common = np.add.reduceat(own[codes[ends[start] :]], ends[start:-1] - ends[start], dtype=np.int64)
+        own[mine] = False
+        alike = common >= threshold * (sizes[at] + sizes[start:] - common)
+        others[at] += copies[start:][alike].sum()
+        others[start:] += alike * copies[at]
+    return others
+
+
+def family_degrees(families: DataFrame, docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """`words` and `others`, the documents with other words that are linked to a
+    text, for all texts of `families`: `root`, `words`, `doc_id`, `copies`.
+
+    A family is dealt into parts, and each two parts are compared by a task of
+    their own. Only counts leave it, so a family's links never become rows."""
+    members = docs.select(id_col, text_col).join(families.select(F.col("doc_id").alias(id_col)), id_col, "left_semi")
+    sets = shingle_sets(members, text_col).dropDuplicates(["words"])
+    parts = families.groupBy("root").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    dealt = families.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("words"), "parts")).join(sets, "words")
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "words", "copies", "shingles")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part").combine_chunks()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        first = int((table["part"].to_numpy() == low).sum())
+        # Without texts in one of two parts there is nothing to compare.
+        found = np.zeros(len(table), np.int64) if low != high and first in (0, len(table)) else linked_copies(
+            table["shingles"].combine_chunks(), table["copies"].to_numpy(), first, threshold)
+        return pa.table({"words": table["words"], "others": found})
+
+    counts = paired.groupBy("root", "low", "high").applyInArrow(compare, "words binary, others bigint")
+    return counts.groupBy("words").agg(F.sum("others").alias("others"))
+
+
+def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links `a`, `b` between different texts, by their digests, the `root` of each
+    linked `node`, and the `words` of texts of which not all links may be among
+    these. `texts` has one row for each different text.
 
     A node's texts are compared with each other in blocks, dealt anew in each
     trie, so that a family of n texts costs some n comparisons, not n squared.
     That connects families; where a node still has texts of several roots, those
-    whose parities allow a link are all compared, and no link between them is lost."""
+    whose parities allow a link are all compared, and no link between them is lost.
+    Links within a root can be missing where a node has more than a block."""
     leaves = texts.select("words", "size", "bits", F.explode("nodes").alias("node"))
     sizes = leaves.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.pmod(F.xxhash64("node", "words"), F.ceil(F.col("n") / BLOCK))
@@ -220,19 +272,26 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
     split = large.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("node")
     apart = saved(large.join(split, "node").join(texts.select("words", "odd"), "words").select("node", "words", "size", "bits", "odd", "root"), "split-nodes")
     rest = saved(candidates(apart, apart, ["node"], threshold, may_connect(threshold)), "candidate-pairs")
+    crowded = shared.where(F.col("n") > BLOCK).select("words").distinct()
     if rest.isEmpty():
-        return links, roots
+        return links, roots, crowded
     more = saved(links.unionByName(checked(rest, docs, texts, threshold, id_col, text_col)).distinct(), "links")
-    return more, connected(more)
+    return more, connected(more), crowded
 
 
 def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `raw`, `class_id`, `n_links` of the documents that have words."""
     signs = saved(signed(docs, prefix_length(threshold, recall), id_col, text_col), "signatures")
     texts = saved(signs.groupBy("words", "size", "nodes", "bits", "odd").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
-    links, roots = linked_texts(docs, texts, threshold, id_col, text_col)
+    links, roots, crowded = linked_texts(docs, texts, threshold, id_col, text_col)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     degrees = both.join(texts.select(F.col("words").alias("b"), "copies"), "b").groupBy(F.col("a").alias("words")).agg(F.sum("copies").alias("others"))
+    rooted = roots.select(F.col("node").alias("words"), "root").unionByName(roots.select(F.col("root").alias("words"), "root").distinct())
+    members = rooted.join(texts.select("words", "doc_id", "copies"), "words")
+    large = members.join(crowded, "words", "left_semi").select("root").distinct()
+    families = saved(members.join(large, "root", "left_semi"), "families")
+    if not families.isEmpty():
+        degrees = degrees.join(families, "words", "left_anti").unionByName(family_degrees(families, docs, threshold, id_col, text_col))
     linked = (texts.select("words", "doc_id", "copies").join(degrees, "words", "left").where("copies > 1 or others is not null")
               .join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("root", F.coalesce("root", "words")))
     classes = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -243,8 +302,7 @@ def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_c
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per document: `doc_id`, `class_id` (the least id of all documents that
-    links lead to), `n_links` (documents linked to it, copies included; of a family
-    of over BLOCK different texts, those that it was compared with).
+    links lead to), `n_links` (documents linked to it, copies included).
 
     Texts without words are like no other and have no links. Repeated rows are
     copies of each other. An empty table gives no rows.

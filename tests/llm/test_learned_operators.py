@@ -155,6 +155,22 @@ def test_a_large_family_is_one_class(spark):
     assert [(row.class_id, row.n_links) for row in rows if row.doc_id == 200] == [(200, 0)]
 
 
+def test_all_links_of_a_large_family_are_counted(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(300):
+        own = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 4)):
+            own[at] = f"edit{i}"
+        texts.append(" ".join(own))
+    texts += texts[:20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = [sum(jaccard(a, b) >= 0.8 for b in texts) - 1 for a in texts]
+    assert min(links) < max(links) and max(links) > 2 * near_duplicates.PART
+    assert {row.doc_id: row.n_links for row in near_duplicates.near_duplicate_classes(docs).collect()} == dict(enumerate(links))
+
+
 def test_parities_never_differ_in_more_groups_than_the_sets_in_shingles():
     rng = np.random.default_rng(5)
     for size, changed in [(1, 1), (40, 3), (150, 16), (150, 60), (5000, 900)]:
