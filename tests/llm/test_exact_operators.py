@@ -148,6 +148,20 @@ def test_random_strings_are_told_from_names(spark):
     assert len([i for i in found if i < 200]) > 190 and len([i for i in found if i >= 200]) < 5
 
 
+def test_random_values_after_an_equals_sign(spark):
+    # Credentials made up for the test.
+    keys = [base64.b64encode(hashlib.sha256(b"made up %d" % i).digest()).decode() for i in range(90)]
+    forms = ["PRIVATE_KEY={}", "AccountName=a;AccountKey={};", "https://a.example/b?v=1&sig={}&x=2"]
+    values = [key.translate(str.maketrans("+/", "-_")).rstrip("=") if i % 3 == 2 else key for i, key in enumerate(keys)]
+    texts = [forms[i % 3].format(value) for i, value in enumerate(values)]
+    names = [f"page=section_{i}/introduction-to-the-annual-report-of-the-committee_{i}" for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts + names)), "doc_id long, text string")
+    found = {row.doc_id: [row_text[x.start : x.end] for x in row.secrets] for row in secret_scan.find_secrets(docs).collect() for row_text in [(texts + names)[row.doc_id]]}
+    for form in range(3):
+        assert sum(found[i] == [values[i].rstrip("=")] for i in range(form, 90, 3)) >= 27
+    assert sum(bool(found[i]) for i in range(90, 180)) < 5
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://a.example/{i}", f"<html><title>Page {i}</title><body>{'same text ' * 30}{i % 7}</body></html>") for i in range(60)]
     pages += [(100, None, None), (101, "http://b.example/ x", ""), (102, "u", "é" * 100_000), (102, "u", "é" * 100_000), (103, "u", "é" * 100_000), (None, "u", "alone")]
