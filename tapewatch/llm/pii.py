@@ -27,12 +27,20 @@ from tapewatch.llm.work import text_slices
 TITLES = {"Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Госпожа": "f", "Κυρία": "f",
           "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m", "Κύριος": "m", "Dr": "", "Prof": ""}
 NAME_PART = r"[^\W\d_a-zà-öø-ÿа-яёα-ω][^\W\d_]+"
+#: Phone numbers as written inside a country: North American, in pairs, and with a trunk 0 before the area code.
+NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?P<a>[ .-])[2-9]\d{2}(?P=a)\d{4}", r"0[1-9](?P<b>[ .-])\d{2}(?:(?P=b)\d{2}){3}",
+            r"0[1-9]\d{0,3}(?P<c>[ -])\d{3,4}(?P=c)\d{3,4}", r"0[1-9]\d{1,3}[ /-]\d{5,8}", r"0[1-9]\d{8,9}")
+#: Country codes: of one digit, of two, and all others of three.
+COUNTRY = re.compile(r"\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
+#: Area code, exchange and line of a North American number.
+AMERICAN = re.compile(r"[2-9]\d{2}[2-9]\d{6}")
 PATTERNS = {
     "email": r"[A-Za-z0-9À-ɏ][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?![\w]|-\d)|(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w]|-\d))",
+    "phone": r"(?<![\w.])(?:\+\d{10,15}(?!\w)|(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?![\w]|-\d)|(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w]|-\d))"
+             rf"|(?<![\w.+/-])(?<!\d[,:])(?:{'|'.join(NATIONAL)})(?![\w/]|[.,:-]\d)",
     "name": rf"\b(?:{'|'.join(TITLES)})\b\.? {NAME_PART}(?:[ -]{NAME_PART}){{0,2}}",
 }
 KINDS = tuple(PATTERNS)
@@ -124,12 +132,20 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
             new[0] += ENDINGS.get((script, gender), "")
         return f"{title} {''.join(new)}"
     digits = re.sub(r"\D", "", value)
-    lead = len(re.match(r"\+?(\d*)", value)[1]) if kind == "phone" and value[0] == "+" else 0
+    lead = 0
+    if kind == "phone":  # the country code stays, or the prefix of calls within a country
+        lead = len(COUNTRY.match(value)[1]) + ("(0)" in value) if value[0] == "+" else int(value[0] == "1" or digits[0] == "0")
     own = digits[lead:]
     valid = luhn_valid(digits)
     first = own[:1] == "0"
-    allowed = lambda n: (f"{n:0{len(own)}}"[0] == "0") == first and (kind != "card" or luhn_valid(f"{n:0{len(own)}}") == valid)
-    return same_digits_form(value, digits[:lead] + f"{permuted(int(own), 10 ** len(own), key, f'{kind}{len(own)}{lead}{valid and kind == 'card'}', allowed):0{len(own)}}")
+    american = kind == "phone" and AMERICAN.fullmatch(own) is not None
+    allowed = lambda n: (f"{n:0{len(own)}}"[0] == "0") == first and (kind != "phone" or (AMERICAN.fullmatch(f"{n:0{len(own)}}") is not None) == american) and (kind != "card" or luhn_valid(f"{n:0{len(own)}}") == valid)
+    return same_digits_form(value, digits[:lead] + f"{permuted(int(own), 10 ** len(own), key, f'{kind}{len(own)}0{valid and kind == 'card'}', allowed):0{len(own)}}")
+
+
+def name_parts(value: str) -> list[str]:
+    """The parts of a name behind its title."""
+    return re.split("[ -]", value.partition(" ")[2])
 
 
 class Replacer:
@@ -154,13 +170,33 @@ class Replacer:
                 reached = end
         return out
 
+    def mentions(self, text: str, found: list[tuple[int, int, str]]) -> tuple[list[tuple[int, int, str]], dict[str, str]]:
+        """`found` and where its names, or parts of them, are without a title; and the
+        surrogates of these parts."""
+        parts: dict[str, str] = {}
+        for start, end, kind in found:
+            if kind == "name":
+                value = text[start:end]
+                for part, new in zip(name_parts(value), name_parts(self.surrogate(kind, value)), strict=True):
+                    parts.setdefault(part, new)
+        if not parts:
+            return found, parts
+        one = f"(?:{'|'.join(sorted(map(re.escape, parts), key=len, reverse=True))})"
+        mention = re.compile(rf"\b{one}(?:[ -]{one})*\b")
+        gaps = zip([0, *(x[1] for x in found)], [*(x[0] for x in found), len(text)], strict=True)
+        more = [(*m.span(), "name") for start, end in gaps for m in mention.finditer(text, start, end)]
+        return sorted([*found, *more]), parts
+
     def replace(self, text: str | None) -> tuple[str | None, list[tuple[int, int, str]]]:
         """The new text, and where in it the surrogates are."""
         if not text or not (found := self.find(text)):
             return text, []
+        titled = set(found)
+        found, names = self.mentions(text, found)
         parts, spans, at, size = [], [], 0, 0
         for start, end, kind in found:
-            new = self.surrogate(kind, text[start:end])
+            value = text[start:end]
+            new = self.surrogate(kind, value) if (start, end, kind) in titled else "".join(names.get(x, x) for x in re.split("([ -])", value))
             parts += [text[at:start], new]
             size += start - at
             spans.append((size, size + len(new), kind))

@@ -99,6 +99,30 @@ def test_surrogates_keep_kind_and_reference(spark):
     assert kept.columns == docs.columns and kept.where("doc_id = 1").first().n_chars == len(new)
 
 
+# Phone numbers and names below are made up for the test.
+@pytest.mark.parametrize("number", ["212-555-0147", "212.555.0147", "1-212-555-0147", "020 7946 0958", "030/1234567", "0151 12345678", "06 12 34 56 78", "07911123456", "+4915112345678", "+12125550147"])
+def test_phone_numbers_of_many_forms(number):
+    new, found = pii.Replacer(b"key").replace(f"Call {number}, or write.")
+    assert [x[2] for x in found] == ["phone"] and number not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number}, or write.")
+
+
+def test_a_phone_number_has_one_surrogate_in_all_forms():
+    replace = pii.Replacer(b"key").replace
+    for forms in (("212-555-0147", "(212) 555-0147", "+1 212-555-0147", "+12125550147"), ("0151 12345678", "+4915112345678", "+49 151 12345678")):
+        assert len({re.sub(r"\D", "", replace(x)[0])[-10:] for x in forms}) == 1
+    for text in ("on 01-02-2024 10:30", "2024-01-02 and 01.02.2024", "version 1.20.300"):
+        assert replace(text) == (text, [])
+
+
+def test_later_mentions_of_a_name_need_no_title():
+    text = "Mrs Anna Berg met Bob. Anna Berg left in Berg's car; Bergen is far."
+    new, found = pii.Replacer(b"key").replace(text)
+    first, last = new.split()[1:3]
+    assert (first, last) != ("Anna", "Berg") and new == f"Mrs {first} {last} met Bob. {first} {last} left in {last}'s car; Bergen is far."
+    assert [new[a:b] for a, b, _ in found] == [f"Mrs {first} {last}", f"{first} {last}", last]
+
+
 @pytest.mark.parametrize(("kind", "values"), [("ip", [f"8.8.{a}.{b}" for a in range(20) for b in range(20)]), ("name", [f"Ms {a}{b}" for a in "BCDFGH" for b in "aeiou"]),
                                               ("ssn", [f"123-45-{i:04}" for i in range(500)]), ("email", [f"a{i}@x.test" for i in range(100)])])
 def test_surrogates_are_distinct(kind, values):
