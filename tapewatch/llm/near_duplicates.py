@@ -1,12 +1,11 @@
 """Documents with nearly the same words: a similarity join on word shingles.
 
 Two texts are linked if their sets of five-word shingles have a Jaccard
-similarity of 0.8 or more. Candidates come from a MinHash LSH forest: a text is
-a leaf in each of several tries, under a path of min-hashes. Texts under a common
-node are candidates, and the nodes are taken as deep as they can be: the prefix
-of the path is shortened until a pair at the threshold meets in some trie with
-the recall that is asked for. A trie's nodes are met in sorted order by a join on
-the prefix. Each candidate pair is then checked on the full shingle sets.
+similarity of 0.8 or more. Candidates come from MinHash banding: a text is a leaf
+in each of several tries, under a node that is a hash of a few min-hashes. Texts
+under a common node are candidates. All nodes are equally deep, as deep as a pair
+at the threshold still meets in some trie with the recall that is asked for. Each
+candidate pair is then checked on the full shingle sets.
 
 Copies of a text are one text throughout, so a group of copies, however large,
 is one leaf. A large family of different texts is connected first, by few of its
