@@ -8,11 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.llm import decontaminate, language, near_duplicates, packing, pii, quality, secret_scan, token_files, toxicity, warc
+from tapewatch.llm import byte_bpe, decontaminate, language, near_duplicates, packing, pii, quality, secret_scan, token_files, toxicity, warc
 from tapewatch.llm.tokens import read_tokenizer
 from tapewatch.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_text(spark: SparkSession, folder: str | None = None) -> str:
@@ -99,3 +100,10 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's rule counts and whether it is kept."""
     found = quality.judge_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path_length")
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Each document's byte-level tokens, and the text that they decode to."""
+    ranks = byte_bpe.read_ranks(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    encoded = byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks)
+    return byte_bpe.decode_documents(encoded, ranks).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
