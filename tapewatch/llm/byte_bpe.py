@@ -15,6 +15,7 @@ import pickle
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 #: How the vocabularies used here split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Letters and signs of a block of documents; a longer document is a block of its own.
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 8 << 20
+#: Words put together, and documents decoded, at once inside a task; bounds its memory.
+SLICE_WORDS, SLICE_DOCS = 1 << 20, 500
 #: Words that a worker remembers; beyond that it starts again.
 REMEMBERED = 2_000_000
 #: Stands between words, as it never occurs in UTF-8.
@@ -39,6 +42,30 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def pressed(numbers: array) -> bytes:
+    """32-bit numbers compressed, with bytes of equal weight next to each other."""
+    return len(numbers).to_bytes(4, "little") + pa.compress(np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def released(content: bytes) -> np.ndarray:
+    """The numbers again."""
+    size = 4 * int.from_bytes(content[:4], "little")
+    planes = np.frombuffer(pa.decompress(content[4:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def join_words(words: Iterable[bytes]) -> bytes:
+    """Words in one piece, compressed."""
+    content = BETWEEN.join(words)
+    return len(content).to_bytes(4, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def split_words(content: bytes) -> list[bytes]:
+    """The words again; none if there were none, as no word is empty."""
+    size = int.from_bytes(content[:4], "little")
+    return pa.decompress(content[4:], size, "zstd", asbytes=True).split(BETWEEN) if size else []
+
+
 class Numbered(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -60,17 +87,13 @@ class Block:
         self.chars += len(text)
 
     def packed(self) -> bytes:
-        # Bytes of equal weight lie together, which compresses better.
-        planes = np.frombuffer(self.places, np.uint8).reshape(-1, 4).T.tobytes()
-        return pickle.dumps((list(self.words), pa.compress(planes, "zstd", asbytes=True), self.doc_ids, self.ends))
+        return pickle.dumps((join_words(map(str.encode, self.words)), pressed(self.places), self.doc_ids, self.ends))
 
 
-def unpacked(block: bytes) -> tuple[list[str], np.ndarray, list[int | None], np.ndarray]:
+def unpacked(block: bytes) -> tuple[list[bytes], np.ndarray, list[int | None], np.ndarray]:
     """A block's words, the word at each place, the documents' ids and where each ends."""
-    words, planes, doc_ids, ends = pickle.loads(block)
-    size = 4 * ends[-1]
-    places = np.frombuffer(pa.decompress(planes, size, "zstd", asbytes=True), np.uint8).reshape(4, -1).T
-    return words, np.ascontiguousarray(places).view("<u4").reshape(-1), doc_ids, np.array(ends, np.int64)
+    words, places, doc_ids, ends = pickle.loads(block)
+    return split_words(words), released(places), doc_ids, np.array(ends, np.int64)
 
 
 def by_part(words: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,26 +139,26 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch.column(0), batch.column(1), strict=True):
-                found = [word.encode() for word in unpacked(content.as_py())[0]]
+                found = unpacked(content.as_py())[0]
                 order, ends = by_part(found, parts)
-                lists = [BETWEEN.join([found[i] for i in some]) for some in np.split(order, ends[:-1])]
+                lists = [[found[i] for i in some] for some in np.split(order, ends[:-1])]
                 some = [part for part, words in enumerate(lists) if words]
                 yield pa.RecordBatch.from_arrays([pa.array([number.as_py()] * len(some), pa.int64()), pa.array(some, pa.int32()),
-                                                  pa.array([lists[part] for part in some], pa.binary())], names=["block", "part", "words"])
+                                                  pa.array([join_words(lists[part]) for part in some], pa.binary())], names=["block", "part", "words"])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=vocabulary.value, special_tokens={})
-        known: dict[bytes, bytes] = {}
+        known: dict[bytes, array] = {}
         for batch in batches:
             counts, ids = [], []
             for row in batch.column(2):
                 found = []
-                for word in row.as_py().split(BETWEEN):
+                for word in split_words(row.as_py()):
                     if (code := known.get(word)) is None:
-                        code = known[word] = array("I", encoding.encode_ordinary(word.decode())).tobytes()
+                        code = known[word] = array("I", encoding.encode_ordinary(word.decode()))
                     found.append(code)
-                counts.append(array("I", map(len, found)).tobytes())
-                ids.append(b"".join(found))
+                counts.append(pressed(array("I", map(len, found))))
+                ids.append(pressed(array("I", chain.from_iterable(found))))
                 if len(known) > REMEMBERED:
                     known.clear()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
@@ -144,17 +167,17 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
     def reassemble(blocks: pa.Table, codes: pa.Table) -> pa.Table:
         found, places, doc_ids, ends = unpacked(blocks["content"][0].as_py())
         codes = codes.sort_by("part")
-        sizes = np.frombuffer(b"".join(codes["sizes"].to_pylist()), "<u4").astype(np.int64)
+        sizes = 4 * np.concatenate([np.zeros(0, np.int64), *map(released, codes["sizes"].to_pylist())])
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        by_word = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(codes["ids"].to_pylist()))])
-        order, _ = by_part([word.encode() for word in found], parts)
+        by_word = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(released(x).tobytes() for x in codes["ids"].to_pylist()))])
+        order, _ = by_part(found, parts)
         place_of = np.empty(len(order), np.int64)
         place_of[order] = np.arange(len(order))
-        text = by_word.take(pa.array(place_of[places]))
-        # Where each word's ids end, and so each document's.
-        until = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1)[np.concatenate([[0], ends])]
-        ids = pa.Array.from_buffers(pa.large_binary(), len(doc_ids), [None, pa.py_buffer(until), text.buffers()[2]])
-        return pa.table([pa.array(doc_ids, pa.int64()), pa.array(np.diff(until) // 4), ids.cast(pa.binary())], names=["doc_id", "n_tokens", "ids"])
+        text = b"".join(joined(by_word.take(pa.array(place_of[places[at : at + SLICE_WORDS]]))) for at in range(0, len(places), SLICE_WORDS))
+        # The ids up to each word's end, and so up to each document's.
+        until = np.concatenate([[0], np.cumsum(sizes[place_of[places]])])[np.concatenate([[0], ends])]
+        ids = pa.array([text[start:end] for start, end in zip(until[:-1], until[1:], strict=True)], pa.binary())
+        return pa.table([pa.array(doc_ids, pa.int64()), pa.array(np.diff(until) // 4), ids], names=["doc_id", "n_tokens", "ids"])
 
     # One shuffle serves both the words' way out and the join with their ids.
     blocks = word_blocks(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), pattern, block_chars).repartition("block")
@@ -175,9 +198,11 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str =
             tokens[rank] = token
         table = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            texts = [None if ids is None else joined(table.take(pa.array(np.frombuffer(ids, "<u4")))) for ids in batch[ids_col].to_pylist()]
-            columns = [pa.array(texts, pa.binary()) if field == name else batch[field] for field in schema.names]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            for at in range(0, batch.num_rows, SLICE_DOCS):
+                some = batch.slice(at, SLICE_DOCS)
+                texts = [None if ids is None else joined(table.take(pa.array(np.frombuffer(ids, "<u4")))) for ids in some[ids_col].to_pylist()]
+                columns = [pa.array(texts, pa.binary()) if field == name else some[field] for field in schema.names]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return encoded.mapInArrow(decode, schema)
 
