@@ -39,6 +39,8 @@ PART = 128
 SKETCHED = 64
 DEVIATIONS = 5
 EACH_FOURTH = 0x1111111111111111
+#: Texts whose connections a task remembers.
+REMEMBERED = 1_000_000
 #: Parities kept of a text's shingle set, a bit for each group of hashes.
 PARITIES = 1024
 
@@ -144,6 +146,35 @@ def shingle_sets(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(collect, "words binary, shingles array<bigint>")
 
 
+def spanning(links: DataFrame) -> DataFrame:
+    """Links that connect what `links` does, at most one less than there are texts
+    in each `group`."""
+
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[bytes, bytes] = {}
+        group = None
+
+        def root(text: bytes) -> bytes:
+            while (higher := above.setdefault(text, text)) != text:
+                above[text] = text = above[higher]
+            return text
+
+        for batch in batches:
+            kept = []
+            for a, b, own in zip(*(batch[name].to_pylist() for name in ("a", "b", "group")), strict=True):
+                # A new group, or very many texts: starting again only keeps a few more links.
+                if own != group or len(above) > REMEMBERED:
+                    group = own
+                    above.clear()
+                first, second = root(a), root(b)
+                if first != second:
+                    above[max(first, second)] = min(first, second)
+                    kept.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[side] for x in kept], pa.binary()) for side in (0, 1)], names=["a", "b"])
+
+    return links.repartition("group").sortWithinPartitions("group").mapInArrow(trees, "a binary, b binary")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """`node` and the least `root` that it is connected to, from links `a`, `b`.
 
@@ -165,7 +196,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: float, also: Column | None = None) -> DataFrame:
-    """Pairs `a`, `b` of texts under a common node, but for those whose sizes or
+    """Pairs `a`, `b` of texts under a common node, with a `group` in which they met, but for those whose sizes or
     min-hashes are too far apart for this similarity. `also` may set a further
     condition on the columns of both; those of the second begin with `other_`."""
     share = (1 - threshold) * 15 / 16
@@ -180,8 +211,8 @@ def candidates(left: DataFrame, right: DataFrame, on: list[str], threshold: floa
     other = right.select(*on, *(F.col(name).alias(f"other_{name}") for name in right.columns if name not in on))
     near = reduce(add, map(unlike, range(SKETCHED // 16))) <= apart
     alike = F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - 1e-6
-    return left.join(other, on).where((F.lit(True) if also is None else also) & alike & (F.col("words") < F.col("other_words")) & near).select(
-        F.col("words").alias("a"), F.col("other_words").alias("b")).distinct()
+    return left.join(other, on).where((F.lit(True) if also is None else also) & alike & (F.col("words") < F.col("other_words")) & near).groupBy(
+        F.col("words").alias("a"), F.col("other_words").alias("b")).agg(F.min(F.xxhash64(*on)).alias("group"))
 
 
 def may_connect(threshold: float) -> Column:
@@ -199,8 +230,8 @@ def checked(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: floa
     first, second = (sets.select(F.col("words").alias(name), F.col("shingles").alias(f"of_{name}")) for name in ("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(first, "a").join(second, "b")
-            .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-            .where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b").distinct())
+            .select("a", "b", "group", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+            .where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b", "group").distinct())
 
 
 def linked_copies(shingles: pa.ListArray, copies: np.ndarray, first: int, threshold: float) -> np.ndarray:
@@ -266,16 +297,22 @@ def linked_texts(docs: DataFrame, texts: DataFrame, threshold: float, id_col: st
     blocks = F.pmod(F.xxhash64("node", "words"), F.ceil(F.col("n") / BLOCK))
     shared = saved(leaves.join(sizes, "node").withColumn("block", blocks), "shared-nodes")
     links = saved(checked(saved(candidates(shared, shared, ["node", "block"], threshold), "candidate-pairs"), docs, texts, threshold, id_col, text_col), "links")
-    roots = connected(links)
+    roots = connected(spanning(links))
     large = shared.where(F.col("n") > BLOCK).join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("root", F.coalesce("root", "words"))
     split = large.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("node")
-    apart = saved(large.join(split, "node").join(texts.select("words", "odd"), "words").select("node", "words", "size", "bits", "odd", "root"), "split-nodes")
-    rest = saved(candidates(apart, apart, ["node"], threshold, may_connect(threshold)), "candidate-pairs")
+    # A crowded node is dealt into parts, and each two of them meet in a group of their own.
+    parts = F.ceil(F.col("n") / PART)
+    dealt = large.join(split, "node").join(texts.select("words", "odd"), "words").withColumn("part", F.pmod(F.xxhash64("words"), parts))
+    paired = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    apart = saved(paired.select("node", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "words", "size", "bits", "odd", "root"), "split-nodes")
+    once = (F.col("part") != F.col("other_part")) | (F.col("low") == F.col("high"))
+    rest = saved(candidates(apart, apart, ["node", "low", "high"], threshold, once & may_connect(threshold)), "candidate-pairs")
     crowded = shared.where(F.col("n") > BLOCK).select("words").distinct()
     if rest.isEmpty():
-        return links, roots, crowded
-    more = saved(links.unionByName(checked(rest, docs, texts, threshold, id_col, text_col)).distinct(), "links")
-    return more, connected(more), crowded
+        return links.select("a", "b"), roots, crowded
+    more = saved(checked(rest, docs, texts, threshold, id_col, text_col), "links")
+    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return links.unionByName(more).select("a", "b").distinct(), connected(known.unionByName(spanning(more))), crowded
 
 
 def grouped(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

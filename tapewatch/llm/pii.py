@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,9 +22,8 @@ from pyspark.sql.functions import arrow_udf
 
 from tapewatch.llm.work import text_slices
 
-#: Titles before a name, which stay and tell the gender: f, m or unknown.
-TITLES = {"Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Госпожа": "f", "Κυρία": "f",
-          "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m", "Κύριος": "m", "Dr": "", "Prof": ""}
+#: Titles before a name, which stay.
+TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа", "Κυρία", "Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος", "Dr", "Prof")
 NAME_PART = r"[^\W\d_a-zà-öø-ÿа-яёα-ω][^\W\d_]+"
 #: Phone numbers as written inside a country: North American, in pairs, and with a trunk 0 before the area code.
 NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?P<a>[ .-])[2-9]\d{2}(?P=a)\d{4}", r"0[1-9](?P<b>[ .-])\d{2}(?:(?P=b)\d{2}){3}",
@@ -35,7 +33,7 @@ COUNTRY = re.compile(r"\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-
 #: Area code, exchange and line of a North American number.
 AMERICAN = re.compile(r"[2-9]\d{2}[2-9]\d{6}")
 PATTERNS = {
-    "email": r"[A-Za-z0-9À-ɏ][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.+%-])[A-Za-z0-9À-ɏ][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -49,29 +47,49 @@ SIGNS = {"email": "@", "ssn": "-", "ip": "."}
 #: Vowels and consonants by script; a letter is replaced by one of its own row.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæèéêëìíîïòóôöõøùúûü", "çñßšžčřðþł", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 ROW = {letter: row for row in ALPHABETS for letter in row}
-#: Endings that make a given name's surrogate a woman's or a man's, by script.
-ENDINGS = {("LATIN", "f"): "a", ("LATIN", "m"): "o", ("CYRILLIC", "f"): "а", ("CYRILLIC", "m"): "й", ("GREEK", "f"): "α", ("GREEK", "m"): "ς"}
+#: Characters that are permuted together; longer values are permuted piece by piece.
+PIECE = 48
 
 
 def permuted(number: int, size: int, key: bytes, domain: str, allowed: Callable[[int], bool] = lambda _: True) -> int:
-    """A keyed permutation of the `allowed` numbers below `size`, without fixed
-    points unless there is one such number."""
+    """A keyed permutation of the `allowed` numbers below `size`.
+
+    All numbers stand in a secret circle, and each is replaced by the next one in
+    it that is allowed. So two never share a surrogate, and a number is its own
+    only if no other is allowed.
+    """
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
+
+    def mixed(turn: int, part: int) -> int:
+        digest = hashlib.blake2b(b"%d:%d" % (turn, part), key=key, person=domain.encode()[:16], digest_size=max(8, (half + 7) // 8)).digest()
+        return int.from_bytes(digest, "big") & mask
+
     at, walked = number, 0
     while walked < 10_000:
         left, right = at >> half, at & mask
         for turn in range(8):
-            mixed = hashlib.blake2b(b"%d:%d" % (turn, right), key=key, person=domain.encode()[:16], digest_size=max(8, (half + 7) // 8)).digest()
-            left, right = right, left ^ int.from_bytes(mixed, "big") & mask
+            left, right = right, left ^ mixed(turn, right)
+        place = (left << half | right) + 1 & (1 << 2 * half) - 1
+        left, right = place >> half, place & mask
+        for turn in reversed(range(8)):
+            left, right = right ^ mixed(turn, left), left
         at, walked = left << half | right, walked + 1
         if at < size and allowed(at):
             return at
     raise ValueError(f"no surrogate for a {domain} among {size} values")
 
 
-def replace_characters(value: str, key: bytes, domain: str, allowed: Callable[[str], bool] = lambda _: True) -> str:
-    """Letters and digits permuted together, each within its row; all else stays."""
+def replace_characters(value: str, key: bytes, domain: str, before: str = "") -> str:
+    """Letters and digits permuted together, each within its row; all else stays.
+    What stands `before` a value decides which permutation it is."""
+    if len(value) > PIECE:
+        pieces, before = [], ""
+        for at in range(0, len(value), PIECE):
+            piece = value[at : at + PIECE]
+            pieces.append(replace_characters(piece, key, domain, before))
+            before = hashlib.blake2b((before + piece).encode(), digest_size=16).hexdigest()
+        return "".join(pieces)
     rows = ["0123456789" if c in "0123456789" else ROW.get(c.lower(), "") if len(c.lower()) == 1 else "" for c in value]
     size, number = 1, 0
     for char, row in zip(value, rows, strict=True):
@@ -90,8 +108,20 @@ def replace_characters(value: str, key: bytes, domain: str, allowed: Callable[[s
                 out.append(char)
         return "".join(reversed(out))
 
-    shape = hashlib.blake2b("|".join(row[:1] for row in rows).encode(), digest_size=5).hexdigest()
-    return spelled(permuted(number, size, key, f"{domain[:5]}{shape}", lambda n: allowed(spelled(n))))
+    shape = hashlib.blake2b(("|".join(row[:1] for row in rows) + before).encode(), digest_size=5).hexdigest()
+    return spelled(permuted(number, size, key, f"{domain[:5]}{shape}"))
+
+
+def replace_name(name: str, key: bytes) -> str:
+    """A name's part with another of its form. Its last letter stays, as that tells
+    a woman's name from a man's in many languages, unless no more than two are there."""
+    kept = len(name) - 1 if len(name) > 2 and len(replaceable(name[:-1])) else len(name)
+    return replace_characters(name[:kept], key, "name", name[kept:]) + name[kept:]
+
+
+def replaceable(value: str) -> str:
+    """The letters that have a row."""
+    return "".join(c for c in value if c.lower() in ROW)
 
 
 def luhn_valid(digits: str) -> bool:
@@ -124,13 +154,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return ".".join(map(str, [*octets[:fixed], *new.to_bytes(4 - fixed, "big")]))
     if kind == "name":
         title, _, name = value.partition(" ")
-        parts = re.split("([ -])", name)
-        gender = TITLES[title.rstrip(".")]
-        new = [x if x in " -" else replace_characters(x, key, "name") for x in parts]
-        if gender and len(parts) > 1:  # a given name goes before the family's
-            script = unicodedata.name(parts[0][0], "").split(" ")[0]
-            new[0] += ENDINGS.get((script, gender), "")
-        return f"{title} {''.join(new)}"
+        return f"{title} {''.join(x if x in ' -' else replace_name(x, key) for x in re.split('([ -])', name))}"
     digits = re.sub(r"\D", "", value)
     lead = 0
     if kind == "phone":  # the country code stays, or the prefix of calls within a country

@@ -4,6 +4,7 @@ with results reduced to ids, counts and checksums."""
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ def tokenizer_text(spark: SparkSession, folder: str | None = None) -> str:
     return read_tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
+@lru_cache
 def surrogate_key() -> bytes:
-    """The key of surrogates: the environment variable SURROGATE_KEY, which a
-    deployment must set; without it anyone can work out the surrogates."""
-    return os.environ.get("SURROGATE_KEY", "not secret").encode()
+    """The key of surrogates: the environment variable SURROGATE_KEY, or else one
+    drawn for this process, whose surrogates no other run repeats."""
+    return os.environ["SURROGATE_KEY"].encode() if os.environ.get("SURROGATE_KEY") else os.urandom(32)
 
 
 def share_of(key: str, parts: int):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -130,6 +131,33 @@ def test_surrogates_are_distinct(kind, values):
     assert {pii.surrogate(kind, value, b"key") for value in values} != {pii.surrogate(kind, value, b"other") for value in values}
 
 
+# Names and addresses below are made up for the test.
+def test_surrogates_differ_from_their_values_and_from_each_other():
+    names = [f"{a}{b}{c}" for a in ("Ha", "Ba", "Wa", "Pu") for b in ("", "r", "bi", "no", "dia") for c in ("", "a", "o", "n")]
+    for title in ("Mr", "Dr"):
+        assert not [name for name in names if pii.surrogate("name", f"{title} {name}", b"key") == f"{title} {name}"]
+    given = {pii.surrogate("name", f"{title} {name}", b"key").split()[1] for name in names for title in ("Mr", "Mrs", "Dr")}
+    assert len(given) == len(set(names))
+    assert not [value for value in ("co@a.example", "c@a.example", "7@a.example") if pii.surrogate("email", value, b"key") == value]
+
+
+def test_a_person_has_one_surrogate_whatever_the_title():
+    new, _ = pii.Replacer(b"key").replace("Mrs Anna Berg met Dr Anna Berg and Prof Berg.")
+    first, second, third = re.fullmatch(r"Mrs (\w+ \w+) met Dr (\w+ \w+) and Prof (\w+)\.", new).groups()
+    assert first == second and first.split()[1] == third and first.split()[0].endswith("a") and "Anna" not in new
+
+
+def test_long_values_are_replaced_in_linear_time():
+    replace = pii.Replacer(b"key").replace
+    for value in ("a" * 350 + "@mail.example", "Mr B" + "a" * 900):
+        new, found = replace(f"To {value} today")
+        assert len(found) == 1 and value not in new and len(new) == len(f"To {value} today")
+    assert len({pii.surrogate("email", "a" * 100 + end + "@mail.example", b"key") for end in "abcdefgh"}) == 8
+    started = time.monotonic()
+    assert replace("@ " + "x" * 1_000_000)[1] == []
+    assert time.monotonic() - started < 20
+
+
 def jaccard(a, b):
     def shingles(text):
         words = near_duplicates.words_of(text)
