@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators import decode, stats
 from tapewatch.operators.alerts import ALERT_LIMIT, alerts_from_rolling
-from tapewatch.functions.times import epoch_micros, parse_log_time, to_minute
+from tapewatch.functions.times import parse_log_time, to_minute
 from tapewatch.operators.delivery import RECORD_COLUMNS, RECORD_KEY
 from tapewatch.sources import records as rec
-from tapewatch.streaming.rolling import rolling_gross_stream
+from tapewatch.streaming.rolling import rocksdb_state, rolling_gross_stream, watermark_time
 
 ORDER_STREAM_SCHEMA = ("Symbol string, Quantity int, Notional decimal(18,2), "
                        "fixlog_session string, fixlog_message string, event_time timestamp_ntz")
@@ -92,10 +92,10 @@ def order_stream(decoded: DataFrame) -> DataFrame:
 
 
 def rolling_from_decoded(spark: SparkSession, decoded: DataFrame, marker_folder: str,
-                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                         lateness: str = DEFAULT_LATENESS, **options) -> DataFrame:
     """Rolling totals of a decoded stream, flushable with a marker."""
     orders = order_stream(decoded).unionByName(read_order_markers(spark, marker_folder))
-    return rolling_gross_stream(orders, lateness=lateness)
+    return rolling_gross_stream(orders, lateness=lateness, **options)
 
 
 def start_rolling(spark: SparkSession, records_folder: str, sink: str, marker_folder: str,
@@ -106,7 +106,8 @@ def start_rolling(spark: SparkSession, records_folder: str, sink: str, marker_fo
     """Rolling-totals pump from records to a sink of completed frames."""
     decoded = decoded_stream(read_record_stream(spark, records_folder, name_glob, max_files_per_trigger))
     rolled = rolling_from_decoded(spark, decoded, marker_folder, lateness)
-    return _start(rolled, sink, checkpoint, trigger, available_now)
+    with rocksdb_state(spark):
+        return _start(rolled, sink, checkpoint, trigger, available_now)
 
 
 def alert_stream(rolled: DataFrame, limit=ALERT_LIMIT) -> DataFrame:
@@ -121,8 +122,9 @@ def start_alerts(spark: SparkSession, records_folder: str, sink: str, marker_fol
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Alert pump from records straight to the alert sink."""
     decoded = decoded_stream(read_record_stream(spark, records_folder, name_glob, max_files_per_trigger))
-    alerts = alert_stream(rolling_from_decoded(spark, decoded, marker_folder, lateness))
-    return _start(alerts, sink, checkpoint, trigger, available_now)
+    alerts = alert_stream(rolling_from_decoded(spark, decoded, marker_folder, lateness, carried=()))
+    with rocksdb_state(spark):
+        return _start(alerts, sink, checkpoint, trigger, available_now)
 
 
 def start_alert_chain(spark: SparkSession, records_folder: str, decoded_sink: str,
@@ -156,8 +158,9 @@ def start_alerts_from_decoded(spark: SparkSession, decoded_sink: str, alert_sink
                               available_now: bool = False) -> StreamingQuery:
     """Second pump of the chain: the decoded sink as a stream to alerts."""
     decoded = spark.readStream.schema(decode.DECODED_SCHEMA).parquet(decoded_sink)
-    alerts = alert_stream(rolling_from_decoded(spark, decoded, marker_folder, lateness))
-    return _start(alerts, alert_sink, f"{checkpoint}/alerts", trigger, available_now)
+    alerts = alert_stream(rolling_from_decoded(spark, decoded, marker_folder, lateness, carried=()))
+    with rocksdb_state(spark):
+        return _start(alerts, alert_sink, f"{checkpoint}/alerts", trigger, available_now)
 
 
 def start_dedupe(spark: SparkSession, records_folder: str, sink: str, checkpoint: str,
@@ -178,10 +181,9 @@ def minute_buckets_stream(decoded: DataFrame, lateness: str = DEFAULT_LATENESS)
     """Per symbol and minute of event time: orders, quantity and gross, buy
     and sell notional, emitted once the watermark closes the minute."""
     orders = decode.new_orders(decoded).where(F.col("event_time").isNotNull())
-    orders = orders.withColumn("_wm_time", F.timestamp_micros(epoch_micros("event_time")))
+    orders = orders.withColumns({"_wm_time": watermark_time("event_time"), "minute_start": to_minute("event_time")})
     orders = orders.withWatermark("_wm_time", lateness)
-    grouped = orders.groupBy("Symbol", F.window("_wm_time", "1 minute").alias("_w")).agg(
-        F.min(to_minute("event_time")).alias("minute_start"),
+    grouped = orders.groupBy("Symbol", F.window("_wm_time", "1 minute").alias("_w"), "minute_start").agg(
         F.count("*").alias("orders"),
         F.sum("Quantity").cast("long").alias("quantity"),
         F.sum("Notional").alias("gross_notional"),

@@ -3,211 +3,177 @@ complete.
 
 Spark rejects `OVER` windows on streams, and `window()` emits one row per
 time bucket, which answers a different question. So the per-row frame is
-kept in state with `applyInPandasWithState`:
-
-* Rows are keyed by (symbol, bucket of `bucket_us`). A row in the last
-  span of a bucket is also sent to the next bucket as context, so every
-  group can complete the frames of its own rows alone. A hot symbol is
-  thus spread over one state group per bucket instead of one group for
-  its whole history.
-* An order is emitted once the watermark has passed its time, so every
-  row that can still fall in its frame (ties included) has arrived.
-  Totals come from a cumulative sum over the group's time-sorted rows and
-  two binary searches.
-* Rows older than watermark - span that no pending order needs are
-  evicted; a group's state is dropped once the watermark passes the end
-  of its bucket. An event-time timeout at the earliest pending order
-  makes quiet symbols emit too.
-
-Quantities and notionals travel as integers (notional in cents) with
-explicit NULL flags, so sums are exact and NULLs stay distinct from zero.
+kept in state with `transformWithStateInPandas`:
+
+* Rows are keyed by (part, bucket): a hash of the symbol and a few minutes
+  of event time. A row in the last span of a bucket is also sent to the
+  next bucket as context, so every group completes the frames of its own
+  rows alone, and a hot symbol's state never holds more than one bucket.
+* A group's state is a list of chunks. A micro-batch appends its new rows
+  as one chunk and neither reads nor rewrites what is there.
+* A timer at the bucket's end fires once the watermark has passed it, when
+  every row that can still fall in a frame (ties included) has arrived.
+  All frames are then summed in one pass and the state is dropped.
+
+Notionals travel as integers (cents, in two halves) with counts of their
+values, so sums are exact and an all-NULL frame stays NULL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tapewatch.functions.times import epoch_micros, from_epoch_micros
 from tapewatch.operators.rolling import MINUTE_US
 
 # A symbol no decoder can produce (decoded symbols are capital letters and
-# dots), used by the end-of-input marker that pushes the watermark forward.
+# dots): its row ends the input and takes the watermark past every order.
 END_OF_INPUT_SYMBOL = "~end-of-input~"
+END_OF_INPUT_TIME = "2201-12-31 00:00:00"
 
-WATERMARK_CEILING = "2200-01-01 00:00:00"
-END_OF_INPUT_TIME = "2199-12-31 00:00:00"
+# Later orders count as this late for the watermark only, so that the end of
+# input passes orders of any date: 2200-01-01. (pandas timestamps end in 2262.)
+CEILING_US = 7_258_118_400_000_000
 
-STATE_SCHEMA = ("t array<bigint>, wm array<bigint>, qty array<bigint>, cents array<bigint>, "
-                "home array<boolean>, done array<boolean>, session array<string>, "
-                "message array<string>")
-OUTPUT_SCHEMA = ("Symbol string, t_us bigint, fixlog_session string, fixlog_message string, "
-                 "qty_sum string, cents_sum string, frame_rows bigint")
-_STATE_COLS = ("t", "wm", "qty", "cents", "home", "done", "session", "message")
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LOW_BITS = 1 << 31
-_INT64_SAFE = 9.0e18
-
-
-def _prefix_sums(values: list) -> tuple[list, list]:
-    """Prefix sums (leading 0) of values and of their non-NULL count."""
-    sums, counts, run, n = [0], [0], 0, 0
-    for v in values:
-        if v is not None:
-            run += v
-            n += 1
-        sums.append(run)
-        counts.append(n)
-    return sums, counts
-
-
-def _frame_totals(t: list, qty: list, cents: list, targets: list[int], span_us: int):
-    """(qty_sum, cents_sum, rows) of the frame [t_i - span, t_i] of each
-    target index, from all rows of the group. Python integers keep sums
-    exact; two binary searches per target find the frame."""
-    order = np.argsort(np.asarray(t, dtype=np.int64), kind="stable")
-    ts = np.asarray(t, dtype=np.int64)[order]
-    q_sum, q_n = _prefix_sums([qty[i] for i in order])
-    c_sum, c_n = _prefix_sums([cents[i] for i in order])
-    tt = np.asarray([t[i] for i in targets], dtype=np.int64)
-    hi = np.searchsorted(ts, tt, side="right").tolist()
-    lo = np.searchsorted(ts, tt - span_us, side="left").tolist()
-    out = []
-    for h, g in zip(hi, lo):
-        out.append((str(q_sum[h] - q_sum[g]) if q_n[h] > q_n[g] else None,
-                    str(c_sum[h] - c_sum[g]) if c_n[h] > c_n[g] else None,
-                    h - g))
-    return out
-
-
-def _ints(values) -> list:
-    return [None if v != v or v is None else int(v) for v in values]
-
-
-def make_state_function(span_us: int, bucket_us: int):
-    """The per-(symbol, bucket) state function for `applyInPandasWithState`.
-
-    State is a handful of parallel lists; each call appends the new rows,
-    emits the orders the watermark has passed, evicts rows no pending
-    order can need and sets the next event-time timeout.
-    """
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        symbol, bucket = key
-        if symbol == END_OF_INPUT_SYMBOL:
-            for _ in batches:
-                pass
-            if state.exists:
-                state.remove()
-            return
-        watermark_ms = state.getCurrentWatermarkMs()
-        watermark_us = watermark_ms * 1000
-        cols = [list(v) for v in state.get] if state.exists else [[] for _ in _STATE_COLS]
-        t, wm, qty, cents, home, done, session, message = cols
-        if not state.hasTimedOut:
-            for b in batches:
-                if not len(b):
-                    continue
-                t += b["t_us"].astype(np.int64).tolist()
-                wm += b["wm_us"].astype(np.int64).tolist()
-                qty += _ints(b["qty"].tolist())
-                cents += [None if h != h else int(h) * _LOW_BITS + int(lw)
-                          for h, lw in zip(b["c_hi"].tolist(), b["c_lo"].tolist())]
-                home += [bool(x) for x in b["home"].tolist()]
-                done += [False] * len(b)
-                session += b["fixlog_session"].tolist()
-                message += b["fixlog_message"].tolist()
-        n = len(t)
-        if n == 0:
-            if state.exists:
-                state.remove()
-            return
-        ready = [i for i in range(n) if home[i] and not done[i] and wm[i] < watermark_us]
-        if ready:
-            totals = _frame_totals(t, qty, cents, ready, span_us)
-            for i in ready:
-                done[i] = True
-            yield pd.DataFrame({
-                "Symbol": [symbol] * len(ready), "t_us": [t[i] for i in ready],
-                "fixlog_session": [session[i] for i in ready],
-                "fixlog_message": [message[i] for i in ready],
-                "qty_sum": [x[0] for x in totals], "cents_sum": [x[1] for x in totals],
-                "frame_rows": [x[2] for x in totals]})
-        pending = [i for i in range(n) if home[i] and not done[i]]
-        bucket_end_us = (int(bucket) + 1) * bucket_us
-        if not pending and watermark_us >= bucket_end_us:
-            state.remove()
-            return
-        horizon = watermark_us - span_us
-        keep = [i for i in range(n) if (home[i] and not done[i]) or wm[i] >= horizon]
-        state.update((
-            [t[i] for i in keep], [wm[i] for i in keep], [qty[i] for i in keep],
-            [cents[i] for i in keep], [home[i] for i in keep], [done[i] for i in keep],
-            [None if done[i] else session[i] for i in keep],
-            [None if done[i] else message[i] for i in keep]))
-        next_ms = min(wm[i] for i in pending) // 1000 if pending else bucket_end_us // 1000
-        state.setTimeoutTimestamp(max(next_ms, watermark_ms))
-
-    return step
+_VALUES = ("quantity", "has_quantity", "cents_high", "cents_low", "has_cents")
+
+
+def watermark_time(time_col: str, symbol_col: str = "Symbol") -> Column:
+    """What moves the watermark: a row's time, or the end-of-input flag."""
+    ended = F.col(symbol_col).eqNullSafe(F.lit(END_OF_INPUT_SYMBOL))
+    return F.timestamp_micros(F.when(ended, epoch_micros(F.lit(END_OF_INPUT_TIME))).otherwise(
+        F.least(epoch_micros(time_col), F.lit(CEILING_US))))
+
+
+def frame_sums(symbol: np.ndarray, t: np.ndarray, values: np.ndarray, targets: np.ndarray, span_us: int) -> np.ndarray:
+    """For each target row, the sums of `values` (a row per column) over all
+    rows of its symbol at its time or up to `span_us` before, and their number."""
+    order = np.lexsort((t, symbol))
+    symbol, t = symbol[order], t[order]
+    sums = np.concatenate([np.zeros((len(values) + 1, 1), np.int64),
+                           np.cumsum(np.vstack([values[:, order], np.ones(len(t), np.int64)]), axis=1)], axis=1)
+    # Symbols lie one behind the other on one axis, further apart than a frame.
+    first, size = t.min(), int(t.max() - t.min()) + span_us + 2
+    line = symbol * size + (t - first)
+    at = line[np.argsort(order, kind="stable")[targets]]
+    return sums[:, np.searchsorted(line, at, "right")] - sums[:, np.searchsorted(line, at - span_us, "left")]
+
+
+class FrameTotals(StatefulProcessor):
+    """Keeps a (part, bucket)'s rows until the bucket is over, then emits the
+    totals of each of its own rows."""
+
+    def __init__(self, span_us: int, bucket_us: int, carried: Sequence[str]):
+        self.span_us, self.bucket_us, self.carried = span_us, bucket_us, list(carried)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.chunks = handle.getListState("chunks", "chunk binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [batch for batch in rows if len(batch)]
+        # The watermark treats later buckets like the ceiling, so their timer stands there too.
+        over_ms = min((int(key[1]) + 1) * self.bucket_us, CEILING_US) // 1000
+        # Rows behind the watermark come too late; their bucket may have been emitted.
+        if frames and over_ms > timerValues.getCurrentWatermarkInMs():
+            rows = pd.concat(frames)[["Symbol", "t_us", "home", *_VALUES, *self.carried]]
+            if not self.chunks.exists():
+                self.handle.registerTimer(over_ms)
+            self.chunks.appendValue((pickle.dumps({name: rows[name].to_numpy() for name in rows}, protocol=5),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        chunks = [pickle.loads(chunk) for (chunk,) in self.chunks.get()]
+        self.chunks.clear()
+        rows = {name: np.concatenate([chunk[name] for chunk in chunks]) for name in chunks[0]}
+        targets = np.flatnonzero(rows["home"].astype(bool))
+        if len(targets):
+            symbol = pd.factorize(rows["Symbol"], use_na_sentinel=False)[0]
+            values = np.vstack([rows[name].astype(np.int64) for name in _VALUES])
+            sums = frame_sums(symbol, rows["t_us"].astype(np.int64), values, targets, self.span_us)
+            yield pd.DataFrame({name: rows[name][targets] for name in ("Symbol", "t_us", *self.carried)}
+                               | dict(zip((*_VALUES, "frame_rows"), sums, strict=True)))
+
+    def close(self) -> None:
+        pass
 
 
 def rolling_gross_stream(orders: DataFrame, lateness: str = "30 minutes",
-                         span_us: int = MINUTE_US, bucket_us: int = 30 * MINUTE_US,
-                         time_col: str = "event_time") -> DataFrame:
+                         span_us: int = MINUTE_US, bucket_us: int = 5 * MINUTE_US,
+                         time_col: str = "event_time", parts: int = 16,
+                         carried: Sequence[str] = ("fixlog_session", "fixlog_message")) -> DataFrame:
     """Streaming trailing-window gross totals for new orders.
 
-    `orders` is a streaming DataFrame with Symbol, Quantity, Notional,
-    fixlog_session, fixlog_message and a TIMESTAMP_NTZ `time_col`. Output
-    (append mode) matches the batch rolling totals: Symbol, event_time,
-    fixlog_session, fixlog_message, TotalGrossQuantity, TotalGrossNotional,
-    TotalGrossOrderCount.
+    `orders` is a streaming DataFrame with Symbol, Quantity, Notional, a
+    TIMESTAMP_NTZ `time_col` and the `carried` string columns. Output (append
+    mode) matches the batch rolling totals: Symbol, event_time, the carried
+    columns, TotalGrossQuantity, TotalGrossNotional, TotalGrossOrderCount.
+    Orders without a time are left out. `parts` is how many groups share a
+    bucket; only symbols of one part meet in a task. Start the query inside
+    `rocksdb_state`, as list state needs that store.
     """
-    if bucket_us <= span_us:
-        raise ValueError("buckets must be longer than the span")
-    timed = orders.where(F.col(time_col).isNotNull()).withColumns({
-        # pandas timestamps end in 2262; the watermark column reaches the
-        # state function, so it is clamped there (a row that far out only
-        # pushes the watermark forward, as any future time would).
-        "_wm_time": F.timestamp_micros(F.least(epoch_micros(time_col), epoch_micros(F.lit(WATERMARK_CEILING)))),
-        "t_us": epoch_micros(time_col),
-        "qty": F.col("Quantity").cast("long"),
-        "_cents": (F.col("Notional") * 100).cast("long"),
-    })
-    timed = timed.withColumns({
-        "c_hi": F.floor(F.col("_cents") / F.lit(_LOW_BITS)).cast("long"),
-        "c_lo": F.pmod(F.col("_cents"), F.lit(_LOW_BITS)).cast("long")})
-    timed = timed.withColumn("wm_us", F.unix_micros("_wm_time"))
-    timed = timed.withWatermark("_wm_time", lateness)
+    if bucket_us < span_us:
+        raise ValueError("buckets must be at least as long as the span")
+    cents = (F.col("Notional") * 100).cast("long")
+    timed = orders.where(F.col(time_col).isNotNull()).select(
+        "Symbol", watermark_time(time_col).alias("_wm_time"), epoch_micros(time_col).alias("t_us"),
+        F.coalesce(F.col("Quantity").cast("long"), F.lit(0)).alias("quantity"), F.col("Quantity").isNotNull().alias("has_quantity"),
+        F.coalesce(F.floor(cents / F.lit(_LOW_BITS)).cast("long"), F.lit(0)).alias("cents_high"),
+        F.coalesce(F.pmod(cents, F.lit(_LOW_BITS)), F.lit(0)).alias("cents_low"), cents.isNotNull().alias("has_cents"),
+        *carried).withWatermark("_wm_time", lateness)
     bucket = F.floor(F.col("t_us") / F.lit(bucket_us))
     last_span = F.col("t_us") >= (bucket + 1) * F.lit(bucket_us) - F.lit(span_us)
     copies = F.array(
         F.struct(bucket.alias("_bucket"), F.lit(True).alias("home")),
         F.when(last_span, F.struct((bucket + 1).alias("_bucket"), F.lit(False).alias("home"))))
-    keyed = timed.select(
-        "Symbol", "_wm_time", "t_us", "wm_us", "qty", "c_hi", "c_lo", "fixlog_session",
-        "fixlog_message", F.inline(F.filter(copies, lambda c: c.isNotNull())))
-    keyed = keyed.select("Symbol", "_bucket", "_wm_time", "t_us", "wm_us", "qty", "c_hi", "c_lo",
-                         "home", "fixlog_session", "fixlog_message")
-    out = keyed.groupBy("Symbol", "_bucket").applyInPandasWithState(
-        make_state_function(span_us, bucket_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return out.select(
-        "Symbol", from_epoch_micros("t_us").alias("event_time"), "fixlog_session",
-        "fixlog_message", F.col("qty_sum").cast("bigint").alias("TotalGrossQuantity"),
-        (F.col("cents_sum").cast("decimal(28,0)") / 100).cast("decimal(28,2)")
-        .alias("TotalGrossNotional"),
+    keyed = timed.select("*", F.pmod(F.xxhash64("Symbol"), F.lit(parts)).alias("_part"),
+                         F.inline(F.filter(copies, lambda c: c.isNotNull())))
+    text = "".join(f", {name} string" for name in carried)
+    out = keyed.groupBy("_part", "_bucket").transformWithStateInPandas(
+        FrameTotals(span_us, bucket_us, carried),
+        f"Symbol string, t_us bigint{text}, quantity bigint, has_quantity bigint, cents_high bigint, cents_low bigint, "
+        "has_cents bigint, frame_rows bigint", "append", "EventTime")
+    whole = F.col("cents_high").cast("decimal(20,0)") * F.lit(_LOW_BITS) + F.col("cents_low")
+    return out.where(~F.col("Symbol").eqNullSafe(F.lit(END_OF_INPUT_SYMBOL))).select(
+        "Symbol", from_epoch_micros("t_us").alias("event_time"), *carried,
+        F.when(F.col("has_quantity") > 0, F.col("quantity")).alias("TotalGrossQuantity"),
+        F.when(F.col("has_cents") > 0, (whole / 100).cast("decimal(28,2)")).alias("TotalGrossNotional"),
         F.col("frame_rows").alias("TotalGrossOrderCount"))
 
 
-def end_of_input_marker(spark, far_future: str = END_OF_INPUT_TIME) -> DataFrame:
-    """One order row on the reserved symbol at a far-future time. Appending
-    it to an order stream's marker source pushes the watermark past every
-    pending order, so a finite replay emits all of them."""
+class rocksdb_state:
+    """Queries started inside this context keep their state in RocksDB; the
+    session's own setting is as before afterwards."""
+
+    def __init__(self, spark):
+        self.conf = spark.conf
+
+    def __enter__(self) -> None:
+        self.before = self.conf.get(PROVIDER_CONF, None)
+        self.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+    def __exit__(self, *_) -> None:
+        if self.before is None:
+            self.conf.unset(PROVIDER_CONF)
+        else:
+            self.conf.set(PROVIDER_CONF, self.before)
+
+
+def end_of_input_marker(spark, time: str = END_OF_INPUT_TIME) -> DataFrame:
+    """One order row on the reserved symbol. Appending it to an order stream's
+    marker source takes the watermark past every pending order, whatever its
+    date, so a finite replay emits all of them."""
     return spark.createDataFrame(
         [(END_OF_INPUT_SYMBOL, None, None, None, None)],
         "Symbol string, Quantity int, Notional decimal(18,2), fixlog_session string, "
-        "fixlog_message string").withColumn("event_time", F.lit(far_future).cast("timestamp_ntz"))
+        "fixlog_message string").withColumn("event_time", F.lit(time).cast("timestamp_ntz"))

@@ -10,10 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff
+from tapewatch.operators.rolling import rolling_gross
 from tapewatch.plans import queries as q
 from tapewatch.plans.streams import end_input, make_dirs
 from tapewatch.sources.records import read_records
 from tapewatch.streaming import pumps
+from tapewatch.streaming.rolling import rocksdb_state, rolling_gross_stream
 
 
 def _split_records(spark, tables, folder, parts):
@@ -177,3 +179,30 @@ def test_session_stats_and_minute_buckets_survive_restart(spark, odd, scratch):
     expected = q.notional_per_minute(spark, odd)
     assert diff([tuple(r) for r in minutes.select(*expected.columns).collect()],
                 [tuple(r) for r in expected.collect()]) == ""
+
+
+# Orders made up for the test.
+ORDERS = [("A", 100, "10.00", "2024-03-01 09:59:30"), ("A", None, None, "2024-03-01 10:00:29.999"), ("A", 300, "0.01", "2024-03-01 10:00:30"),
+          ("A", 300, "0.01", "2024-03-01 10:00:30"), (None, None, None, "2024-03-01 10:00:00"), (None, 7, "1.00", "2024-03-01 10:00:01"), ("B", 5, None, "2024-03-01 10:00:00"),
+          ("A", 1, "9999999999999999.99", "2024-03-01 10:04:59.999"), ("A", 2, "9999999999999999.99", "2024-03-01 10:05:59.999"),
+          ("A", 1, "1.00", "2199-12-31 23:59:59"), ("B", 1, "2.00", "2200-01-01 00:00:00"), ("A", 4, "3.00", "2700-05-05 05:05:05"), ("A", 5, "4.00", "9999-12-31 23:59:59.999")]
+
+
+def test_orders_of_any_date_are_emitted_with_their_frames(spark, scratch):
+    columns = "Symbol string, Quantity int, Notional decimal(18,2), fixlog_session string, fixlog_message string, event_time timestamp_ntz"
+    orders = spark.createDataFrame([(s, q, n, "p@h", f"m{i}", t) for i, (s, q, n, t) in enumerate(ORDERS)],
+                                   "Symbol string, Quantity int, n string, fixlog_session string, fixlog_message string, t string")
+    orders = orders.selectExpr("Symbol", "Quantity", "cast(n as decimal(18,2)) Notional", "fixlog_session", "fixlog_message", "cast(t as timestamp_ntz) event_time")
+    source = f"{scratch}/orders"
+    orders.coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema(columns).parquet(source)
+    with rocksdb_state(spark):
+        query = rolling_gross_stream(stream).writeStream.option("checkpointLocation", f"{scratch}/ck").format("parquet").option(
+            "path", f"{scratch}/sink").trigger(processingTime="100 milliseconds").start()
+    query.processAllAvailable()
+    end_input(spark, source)
+    _wait_flushed(query, "2201")
+    query.stop()
+    found = spark.read.parquet(f"{scratch}/sink")
+    plain = rolling_gross(orders).select(*found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect())) and found.count() == len(ORDERS)
