@@ -2,10 +2,10 @@
 
 A flow names a path glob, a destination, and optionally the `CSVTOJSON`
 conversion that splits a line on a delimiter into named fields and sends
-it as one JSON object. Flows are configuration (a handful of rows, size
-checked), so they are read once on the driver and turned into one column
-expression per flow: routing is then a single projection over the lines,
-with no join at all.
+it as one JSON object. `route` serves a whole table of flows, however large:
+it finds the flows of each file first, by the part of their patterns before
+the first `*`, and then joins them to the file's lines. For a few flows known
+to the caller, `route_lines` is a single projection without a join.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from tapewatch.functions.globs import glob_to_regex
 from tapewatch.sources.logs import split_fields
 
 CSV_TO_JSON = "CSVTOJSON"
-MAX_FLOWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,53 @@ class Flow:
     delimiter: str | None
 
 
-def read_flows(flows: DataFrame) -> list[Flow]:
-    """Collect the flow settings, refusing tables too large to be settings."""
-    rows = flows.limit(MAX_FLOWS + 1).collect()
-    if len(rows) > MAX_FLOWS:
-        raise ValueError(f"more than {MAX_FLOWS} flows: not a settings table")
-    return [Flow(r["flow_id"], r["file_pattern"], r["destination"], r["conversion"],
-                 tuple(r["field_names"]) if r["field_names"] is not None else None,
-                 r["delimiter"]) for r in rows]
+def flow_by_id(flows: DataFrame, flow_id: int) -> Flow:
+    """One flow of the settings table."""
+    for r in flows.where(F.col("flow_id") == flow_id).limit(1).collect():
+        return Flow(r["flow_id"], r["file_pattern"], r["destination"], r["conversion"],
+                    tuple(r["field_names"]) if r["field_names"] is not None else None,
+                    r["delimiter"])
+    raise KeyError(f"no flow {flow_id}")
+
+
+def matching_flows(paths: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each distinct `path` with every row of `flows` whose pattern matches it."""
+    beginnings = F.transform(F.sequence(F.lit(0), F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
+    files = paths.select("path").distinct().select("path", F.explode(beginnings).alias("_literal"))
+    # The pattern for LIKE: its own special characters are escaped, `*` becomes `%`.
+    pattern = F.regexp_replace("file_pattern", r"([\\%_])", r"\\$1")
+    known = flows.withColumns({"_literal": F.substring_index("file_pattern", "*", 1), "_like": F.replace(pattern, F.lit("*"), F.lit("%"))})
+    return files.join(known, "_literal").where(F.like("path", F.col("_like"))).drop("_literal", "_like")
+
+
+def json_string(text: Column) -> Column:
+    """Text as a quoted JSON string, NULL as null."""
+    quoted = F.to_json(F.array(text))
+    return F.coalesce(F.when(text.isNotNull(), F.substring(quoted, F.lit(2), F.length(quoted) - 2)), F.lit("null"))
+
+
+def converted(line: str, names: str, delimiter: str) -> Column:
+    """As `envelope_json`, with names and delimiter from columns."""
+    literal = F.concat(F.lit("\\Q"), F.coalesce(delimiter, F.lit(" ")), F.lit("\\E"))
+    parts = F.split(F.col(line), literal, F.size(names))
+    fields = F.transform(names, lambda name, at: F.concat(json_string(name), F.lit(":"), json_string(F.get(parts, at))))
+    return F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
+
+
+def route(lines: DataFrame, flows: DataFrame, n_shards: int = 8) -> DataFrame:
+    """One row per (line, matching flow): `flow_id, destination, path,
+    line_number, payload, shard`. Lines matching no flow produce nothing.
+
+    `shard` is NULL without a partition-key option, a hash of the payload with
+    DETERMINISTIC, and else a hash of the line's place.
+    """
+    settings = flows.select("flow_id", "file_pattern", "destination", "conversion", "partition_key_option",
+                            F.coalesce("field_names", F.array().cast("array<string>")).alias("field_names"), "delimiter")
+    sent = lines.select("path", "line_number", "value").join(matching_flows(lines, settings), "path")
+    sent = sent.withColumn("payload", F.when(F.col("conversion").eqNullSafe(CSV_TO_JSON), converted("value", "field_names", "delimiter")).otherwise(F.col("value")))
+    shard = F.when(F.col("partition_key_option") == "DETERMINISTIC", shard_of(n_shards, F.col("flow_id"), F.col("payload"))).when(
+        F.col("partition_key_option").isNotNull(), shard_of(n_shards, F.col("path"), F.col("line_number")))
+    return sent.select("flow_id", "destination", "path", "line_number", "payload", shard.alias("shard"))
 
 
 def envelope_json(line: Column | str, names: tuple[str, ...], delimiter: str = " ") -> Column:
@@ -86,14 +124,6 @@ def spread_records(records: DataFrame, n_shards: int, key_cols: list[str],
     return out.repartition(n_shards, "shard")
 
 
-def envelope_to_json(envelopes: DataFrame, names: tuple[str, ...] = (
-        "fixlog_timestamp", "fixlog_session", "fixlog_message")) -> DataFrame:
-    """Serialise envelope columns as one JSON object per record (`json`),
-    in the given key order, NULLs written as null."""
-    return envelopes.withColumn("json", F.to_json(F.struct(*[F.col(n) for n in names]),
-                                                  {"ignoreNullFields": "false"}))
-
-
 def ship_lines(lines: DataFrame, flow: Flow, n_shards: int = 8) -> DataFrame:
     """Lines of the files `flow` matches as shipped JSON records:
     `path, line_number, json, shard`."""
@@ -102,10 +132,3 @@ def ship_lines(lines: DataFrame, flow: Flow, n_shards: int = 8) -> DataFrame:
     return matched.select(
         "path", "line_number", envelope_json("value", names, flow.delimiter or " ").alias("json"),
         shard_of(n_shards, F.col("path"), F.col("line_number")).alias("shard"))
-
-
-def flow_by_id(flows: list[Flow], flow_id: int) -> Flow:
-    for f in flows:
-        if f.flow_id == flow_id:
-            return f
-    raise KeyError(f"no flow {flow_id}")

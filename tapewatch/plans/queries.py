@@ -373,20 +373,16 @@ def generate_logs(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
 
 # Shipping.
 
-def _flows(spark: SparkSession, tables_dir: str) -> list:
-    return flows.read_flows(read_table(spark, tables_dir, "shipper_flows"))
-
-
 def route_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log line sent to every flow whose pattern matches its file."""
-    return flows.route_lines(read_table(spark, tables_dir, "fix_log_lines"),
-                             _flows(spark, tables_dir))
+    sent = flows.route(read_table(spark, tables_dir, "fix_log_lines"), read_table(spark, tables_dir, "shipper_flows"))
+    return sent.select("destination", "path", "line_number", "payload")
 
 
 def ship_log_files(spark: SparkSession, tables_dir: str, flow_id: int = 1,
                    n_shards: int = 8) -> DataFrame:
     """Kept log lines shipped as JSON records by one converting flow."""
-    flow = flows.flow_by_id(_flows(spark, tables_dir), flow_id)
+    flow = flows.flow_by_id(read_table(spark, tables_dir, "shipper_flows"), flow_id)
     return flows.ship_lines(read_table(spark, tables_dir, "fix_log_lines"), flow, n_shards)
 
 

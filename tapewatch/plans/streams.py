@@ -13,9 +13,10 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewatch.session import fresh_work_dir
-from tapewatch.streaming import pumps
+from tapewatch.session import fresh_work_dir, read_table
+from tapewatch.streaming import logs, pumps
 from tapewatch.streaming.rolling import END_OF_INPUT_TIME, end_of_input_marker
 
 FAST_TRIGGER = "100 milliseconds"
@@ -141,3 +142,22 @@ def stream_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(pumps.start_session_stats(spark, records_path(tables_dir), p["sink"], p["checkpoint"],
                                    available_now=True))
     return pumps.read_session_stats(spark, p["sink"])
+
+
+def _delivered(spark: SparkSession, tables_dir: str, flows: DataFrame, name: str, n_shards: int) -> DataFrame:
+    p = _layout(spark, name)
+    make_dirs(spark, p["sink"])
+    lines = logs.stream_lines(spark, f"{tables_dir.rstrip('/')}/fix_log_lines.parquet*")
+    _run(logs.start_flows(spark, lines, flows, p["sink"], p["checkpoint"], n_shards, available_now=True))
+    return logs.read_delivered(spark, p["sink"])
+
+
+def stream_route_flows(spark: SparkSession, tables_dir: str, n_shards: int = 8) -> DataFrame:
+    """All shipper flows served until every line is sent: what each received."""
+    return _delivered(spark, tables_dir, read_table(spark, tables_dir, "shipper_flows"), "stream_route_flows", n_shards)
+
+
+def stream_log_files(spark: SparkSession, tables_dir: str, flow_id: int = 1, n_shards: int = 8) -> DataFrame:
+    """One converting flow served until every line is sent: its JSON records."""
+    flow = read_table(spark, tables_dir, "shipper_flows").where(F.col("flow_id") == flow_id)
+    return _delivered(spark, tables_dir, flow, "stream_log_files", n_shards).select("path", "line_number", F.col("payload").alias("json"))

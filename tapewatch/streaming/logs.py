@@ -1,12 +1,12 @@
-"""Shipping log files as they appear: the file-tailing shipper as a stream.
-
-A watched folder is read as a file stream, so each new file is read whole
-exactly once (appends to a file already read are not picked up; rotate
-files instead). Each micro-batch numbers its lines, keeps the files whose
-full path matches the flow's pattern, converts lines to the flow's JSON
-envelope and spreads them over shards. Batches are written to folders
-named by batch id with overwrite, so a replayed batch rewrites the same
-output and the sink stays exactly-once.
+"""Serving log-shipper flows as lines appear.
+
+Lines come from a stream, either of a lines table or of log files in a watched
+folder, each of which is read whole exactly once (appends to a file already read
+are not picked up; rotate files instead). A flow says how long lines may wait for
+it. Flows of like patience share a query with its own trigger and checkpoint, so
+there are few queries however many flows there are. A micro-batch writes its
+lines to a folder for each destination and batch; a batch that is run again after
+a failure replaces these folders, so no line is lost or sent twice.
 """
 
 from __future__ import annotations
@@ -15,67 +15,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.functions.globs import glob_to_regex
-from tapewatch.operators.flows import Flow, envelope_json, shard_of
-from tapewatch.sources.logs import (
-    local_path, log_file_reader, number_lines, with_file_metadata,
-)
+from tapewatch.operators.flows import route
+from tapewatch.sources.logs import log_file_reader, number_lines, with_file_metadata
 
-DEFAULT_NAMES = ("fixlog_timestamp", "fixlog_session", "fixlog_message")
+LINES_SCHEMA = "path string, line_number bigint, value string"
+#: How long lines wait for a flow that doesn't say so.
+PATIENCE_MS = 60_000
+
+
+def stream_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Numbered lines arriving as Parquet files of a lines table."""
+    return spark.readStream.schema(LINES_SCHEMA).parquet(table)
 
 
 def stream_logs(spark: SparkSession, watch_folder: str, name_glob: str = "fix.log.*",
                 recursive: bool = False) -> DataFrame:
-    """Log lines of files landing in `watch_folder` as a stream, each file
-    read whole once (names with colons included), with its path."""
-    lines = log_file_reader(spark, name_glob, recursive=recursive, stream=True).text(watch_folder)
-    return with_file_metadata(lines).select(local_path("_uri").alias("path"), "file_name", "value")
+    """Lines of log files landing in `watch_folder` (names with colons included).
+    Their numbers are worked out in each micro-batch, which has whole files."""
+    return with_file_metadata(log_file_reader(spark, name_glob, recursive, stream=True).text(watch_folder))
 
 
-def shipped_batch(lines: DataFrame, flow: Flow, n_shards: int,
-                  mount_root: str | None = None) -> DataFrame:
-    """Numbered lines to shipped records: `path, line_number, json, shard`.
+def start_flows(spark: SparkSession, lines: DataFrame, flows: DataFrame, sink: str, checkpoint: str,
+                n_shards: int = 8, available_now: bool = False) -> list[StreamingQuery]:
+    """Send each new line to every flow whose pattern matches its path.
 
-    With `mount_root`, files under that folder are matched as if the
-    folder were `/` (a shipper watching a mounted volume).
+    `lines` comes from `stream_lines` or `stream_logs`, `flows` is the table of
+    flow settings. Output goes to `<sink>/every_ms=<n>/destination=<name>/`; read
+    it with `read_delivered`. Stop and start again with the same `checkpoint`.
     """
-    numbered = number_lines(lines)
-    if mount_root:
-        root = mount_root.rstrip("/")
-        numbered = numbered.withColumn(
-            "path", F.concat(F.lit("/"), F.expr(f"substr(path, {len(root) + 2})")))
-    matched = numbered.where(F.col("path").rlike(glob_to_regex(flow.file_pattern, any_one=False)))
-    names = flow.field_names or DEFAULT_NAMES
-    return matched.select(
-        "path", "line_number",
-        envelope_json("value", names, flow.delimiter or " ").alias("json"),
-        shard_of(n_shards, F.col("path"), F.col("line_number")).alias("shard"))
-
-
-def start_log_shipping(spark: SparkSession, watch_folder: str, flow: Flow, destination: str,
-                       checkpoint: str, n_shards: int = 8, name_glob: str = "*",
-                       mount_root: str | None = None, trigger: str = "1 second",
-                       available_now: bool = False) -> StreamingQuery:
-    """Ship every new file under `watch_folder` matching `flow`.
-
-    Output goes to `<destination>/batch_id=<id>/shard=<n>/`, one folder per
-    shard; the checkpoint records which files were read, so a restart does
-    not ship them again.
-    """
-    lines = with_file_metadata(
-        log_file_reader(spark, name_glob, recursive=True, stream=True).text(watch_folder))
-
-    def ship(batch: DataFrame, batch_id: int) -> None:
-        out = shipped_batch(batch, flow, n_shards, mount_root)
-        out.write.mode("overwrite").partitionBy("shard").parquet(
-            f"{destination}/batch_id={batch_id}")
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ship)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def read_shipped(spark: SparkSession, destination: str) -> DataFrame:
-    """Everything a shipping pump wrote: `path, line_number, json, shard`."""
-    return spark.read.parquet(destination).select("path", "line_number", "json", "shard")
+    # Each flow is served at the largest power of two of milliseconds within its patience.
+    patience = F.greatest(F.coalesce("max_buffer_age_ms", F.lit(PATIENCE_MS)), F.lit(1))
+    timed = flows.withColumn("every_ms", F.pow(F.lit(2), F.floor(F.log2(patience))).cast("bigint"))
+
+    def start(every_ms: int) -> StreamingQuery:
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            numbered = batch if "line_number" in batch.columns else number_lines(batch)
+            sent = route(numbered, timed.where(F.col("every_ms") == every_ms), n_shards).withColumn("batch_id", F.lit(batch_id))
+            (sent.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("destination", "batch_id").parquet(f"{sink}/every_ms={every_ms}"))
+
+        writer = lines.writeStream.option("checkpointLocation", f"{checkpoint}/every-{every_ms}").foreachBatch(deliver)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{every_ms} milliseconds")
+        return writer.start()
+
+    return [start(row.every_ms) for row in timed.select("every_ms").distinct().collect()]
+
+
+def read_delivered(spark: SparkSession, sink: str) -> DataFrame:
+    """Everything that flows were sent: `flow_id, destination, path, line_number,
+    payload, shard`."""
+    schema = ("flow_id int, path string, line_number bigint, payload string, shard int, "
+              "every_ms bigint, destination string, batch_id bigint")
+    return spark.read.schema(schema).parquet(sink).select(
+        "flow_id", "destination", "path", "line_number", "payload", "shard")

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from tapewatch.functions.globs import glob_to_regex
-from tapewatch.operators.flows import Flow, route_lines, ship_lines, spread_records
+from tapewatch.operators.flows import Flow, route, route_lines, ship_lines, spread_records
 from tapewatch.sources.logs import lines_in_folder
 
 
@@ -60,6 +60,22 @@ def test_route_and_ship(spark):
     assert again == {k: r.shard for k, r in shipped.items()}
 
 
+SETTINGS = "flow_id int, file_pattern string, destination string, partition_key_option string, max_buffer_age_ms int, conversion string, field_names array<string>, delimiter string"
+
+
+def test_route_equals_the_projection_for_any_table_of_flows(spark):
+    # Made-up flows: special characters of patterns, one that matches all files, one none.
+    flows = [(1, "/tmp/fix.log.*", "stream", "RANDOM", 1000, "CSVTOJSON", ["a", "b\"c", "d"], None), (2, "*", "all", None, None, None, None, None),
+             (3, "/tmp/*.B", "b", "DETERMINISTIC", 5, "CSVTOJSON", ["x", "y"], "."), (4, "/tmp/fix_log.*", "none", None, None, None, None, None),
+             (5, "/tmp/other", "exact", None, None, "CSVTOJSON", None, " ")]
+    flows += [(i, f"/tmp/none.{i}", "none", None, None, None, None, None) for i in range(10, 12_000)]
+    lines = _lines(spark).union(_lines(spark).limit(1))
+    found = route(lines, spark.createDataFrame(flows, SETTINGS), 4).collect()
+    plain = route_lines(lines, [Flow(f[0], f[1], f[2], f[5], tuple(f[6]) if f[6] else None, f[7]) for f in flows[:5]])
+    assert sorted((r.destination, r.path, r.line_number, r.payload) for r in found) == sorted(map(tuple, plain.collect()))
+    assert {r.flow_id for r in found if r.shard is None} == {2, 5} and all(r.shard in range(4) for r in found if r.flow_id in (1, 3))
+
+
 def test_spread_records_is_stable(spark):
     records = spark.range(0, 1000).select(F.col("id").alias("sequence_number"),
                                           F.lit("shard-1").alias("shard_id"))

@@ -14,7 +14,7 @@ from tapewatch.operators.rolling import rolling_gross
 from tapewatch.plans import queries as q
 from tapewatch.plans.streams import end_input, make_dirs
 from tapewatch.sources.records import read_records
-from tapewatch.streaming import pumps
+from tapewatch.streaming import logs, pumps
 from tapewatch.streaming.rolling import rocksdb_state, rolling_gross_stream
 
 
@@ -206,3 +206,29 @@ def test_orders_of_any_date_are_emitted_with_their_frames(spark, scratch):
     found = spark.read.parquet(f"{scratch}/sink")
     plain = rolling_gross(orders).select(*found.columns)
     assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect())) and found.count() == len(ORDERS)
+
+
+def test_flows_are_served_from_log_files_across_a_restart(spark, scratch):
+    # Made-up flows and log files, one with colons in its name.
+    flows = spark.createDataFrame([(1, "*/fix.log.*", "json", "RANDOM", 1000, "CSVTOJSON", ["t", "rest"], " "), (2, "*/fix.log.__*", "raw", None, None, None, None, None),
+                                   (3, "*", "all", "DETERMINISTIC", 70_000, None, None, None)],
+                                  "flow_id int, file_pattern string, destination string, partition_key_option string, max_buffer_age_ms int, conversion string, field_names array<string>, delimiter string")
+    watched = f"{scratch}/watched"
+    os.makedirs(watched)
+
+    def serve():
+        for query in logs.start_flows(spark, logs.stream_logs(spark, watched), flows, f"{scratch}/sink", f"{scratch}/ck", available_now=True):
+            query.awaitTermination()
+            assert query.exception() is None
+        return sorted((r.flow_id, r.destination, r.path.rsplit("/", 1)[1], r.line_number, r.payload) for r in logs.read_delivered(spark, f"{scratch}/sink").collect())
+
+    names = ["fix.log.2024-03-07T10:09:06.1", "fix.log.__2024-03-07T10:09:06.1"]
+    expected = []
+    for name in names:
+        with open(f"{watched}/{name}", "w") as file:
+            file.write("t1 a b\nt2\n")
+        expected += [(1, "json", name, 1, '{"t":"t1","rest":"a b"}'), (1, "json", name, 2, '{"t":"t2","rest":null}'), (3, "all", name, 1, "t1 a b"), (3, "all", name, 2, "t2")]
+        expected += [(2, "raw", name, 1, "t1 a b"), (2, "raw", name, 2, "t2")] if "__" in name else []
+        assert serve() == sorted(expected)
+    assert serve() == sorted(expected)
+    assert len(os.listdir(f"{scratch}/ck")) == 3
