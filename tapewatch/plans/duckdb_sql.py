@@ -233,6 +233,35 @@ rolled AS (
                RANGE BETWEEN INTERVAL 60 SECONDS PRECEDING AND CURRENT ROW)
 )""" + _ALERT_SELECT
 
+_ARRIVED = _ROLLED + """,
+watermarked AS (
+  SELECT *, coalesce(event_time < MAX(event_time) OVER (ORDER BY arrival_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+                     - INTERVAL 60 SECONDS, false) AS late
+  FROM orders WHERE event_time IS NOT NULL
+),
+framed AS (
+  SELECT Symbol, event_time, late, MAX(arrival_ts) OVER w AS completed_ts, CAST(SUM(Notional) OVER w AS DECIMAL(28,2)) AS full_notional,
+         CAST(SUM(CASE WHEN NOT late THEN Notional END) OVER w AS DECIMAL(28,2)) AS on_time_notional
+  FROM watermarked
+  WINDOW w AS (PARTITION BY Symbol ORDER BY event_time RANGE BETWEEN INTERVAL 60 SECONDS PRECEDING AND CURRENT ROW)
+)"""
+
+ALERT_LATENCY_SQL = _ARRIVED + """
+SELECT Symbol, strftime(event_time, '%Y-%m-%dT%H:%M:%S.%g') AS EventTimeStamp, completed_ts,
+       CAST(floor((epoch_us(completed_ts) - epoch_us(event_time)) / 1000) AS BIGINT) AS latency_ms
+FROM framed WHERE full_notional > 1000000000.00"""
+
+LATE_ALERTS_SQL = _ARRIVED + """
+SELECT Symbol, strftime(event_time, '%Y-%m-%dT%H:%M:%S.%g') AS EventTimeStamp, late AS order_late, on_time_notional, full_notional, completed_ts
+FROM framed WHERE full_notional > 1000000000.00 AND (late OR coalesce(on_time_notional, 0) <= 1000000000.00)"""
+
+ALERT_CONTRIBUTORS_SQL = _ROLLED + """,
+frames AS (SELECT DISTINCT Symbol, event_time, TotalGrossNotional AS whole FROM rolled WHERE TotalGrossNotional > 1000000000.00)
+SELECT f.Symbol, strftime(f.event_time, '%Y-%m-%dT%H:%M:%S.%g') AS EventTimeStamp, o.fixlog_session, COUNT(*) AS orders,
+       CAST(SUM(o.Notional) AS DECIMAL(28,2)) AS notional, CAST(SUM(o.Notional) AS DOUBLE) / CAST(f.whole AS DOUBLE) AS share
+FROM frames f JOIN orders o ON o.Symbol IS NOT DISTINCT FROM f.Symbol AND o.event_time BETWEEN f.event_time - INTERVAL 60 SECONDS AND f.event_time
+GROUP BY f.Symbol, f.event_time, f.whole, o.fixlog_session"""
+
 MESSAGE_TYPE_COUNTS_SQL = _ENV + f"""
 SELECT fixlog_session, {_tag('35', '[^|]+')} AS msg_type, COUNT(*) AS records,
        COUNT(DISTINCT fixlog_message) AS messages

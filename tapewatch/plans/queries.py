@@ -1,7 +1,8 @@
 """Queries over a folder of tables, each a function of (spark, tables_dir).
 
 Every function reads the tables it needs from `<tables_dir>/<name>.parquet`
-and returns a lazy DataFrame; nothing runs until the caller acts on it.
+and returns a DataFrame. Those that read an intermediate table twice write it
+to the checkpoint folder while they are built; the rest runs on use.
 They are thin compositions of the operators, so the same plans can be
 pointed at any records, log-line or blotter table of the same layout.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions import tags
 from tapewatch.functions.globs import glob_to_regex
 from tapewatch.operators import (
-    alerts, blotter, decode, delivery, encode, flows, lineage, logbook, market, outcomes, profile, rolling,
+    alerts, blotter, decode, delivery, encode, flows, frames, lineage, logbook, market, outcomes, profile, rolling,
     stats, synth,
 )
 from tapewatch.session import read_table
@@ -108,6 +109,25 @@ def alerts_by_arrival_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.gross_notional_alerts(orders, time_col="arrival_ts")
 
 
+def _arrived_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.new_orders(_decoded(spark, tables_dir, keep=("arrival_ts",)))
+
+
+def alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert, when the last record of its frame arrived and how late that was."""
+    return frames.alert_latency(_arrived_orders(spark, tables_dir))
+
+
+def late_alerts(spark: SparkSession, tables_dir: str, lateness_ms: int = 60_000) -> DataFrame:
+    """Alerts that a live engine with this lateness bound would miss or emit late."""
+    return frames.late_alerts(_arrived_orders(spark, tables_dir), lateness_ms * 1000)
+
+
+def alert_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert frame, each sending session's orders, notional and share."""
+    return frames.alert_contributors(decode.new_orders(_decoded(spark, tables_dir)))
+
+
 def alerts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending session: how many of its orders alerted."""
     return alerts.alerts_by_session(_rolled(spark, tables_dir, "fixlog_session"))

@@ -9,6 +9,9 @@ PAIRS = {
     "decode_records": (q.decode_records, sql.DECODED_RECORDS_SQL),
     "new_orders": (q.new_orders, sql.NEW_ORDERS_SQL),
     "rolling_gross": (q.rolling_gross, sql.ROLLING_GROSS_SQL),
+    "alert_latency": (q.alert_latency, sql.ALERT_LATENCY_SQL),
+    "late_alerts": (q.late_alerts, sql.LATE_ALERTS_SQL),
+    "alert_contributors": (q.alert_contributors, sql.ALERT_CONTRIBUTORS_SQL),
     "alerts_by_session": (q.alerts_by_session, sql.ALERTS_BY_SESSION_SQL),
     "alert_counts_by_symbol": (q.alert_counts_by_symbol, sql.ALERT_COUNTS_BY_SYMBOL_SQL),
     "peak_rolling_notional": (q.peak_rolling_notional, sql.PEAK_ROLLING_NOTIONAL_SQL),
