@@ -49,14 +49,14 @@ def session_identity(sessions: DataFrame) -> DataFrame:
 
 
 def order_slots(sessions: DataFrame, chunk: int = 10_000,
-                carry: tuple[str, ...] = ()) -> DataFrame:
+                carry: tuple[str, ...] = (), count: Column | None = None) -> DataFrame:
     """`session_id, seq, t0` (plus the run columns named in `carry`) for
     every order slot of every run: orders k = 0..floor(60000 * minutes / 7),
-    at started_at + 7k ms. Run settings ride along with the slots rather
+    or `count` of them, at started_at + 7k ms. Run settings ride along with the slots rather
     than being joined back, which would hash every order of a run into
     one task."""
     minutes = F.coalesce(F.col("minutes"), F.lit(DEFAULT_MINUTES)).cast("long")
-    last_k = F.floor(F.lit(60_000) * minutes / F.lit(ORDER_INTERVAL_MS))
+    last_k = F.floor(F.lit(60_000) * minutes / F.lit(ORDER_INTERVAL_MS)) if count is None else count.cast("long") - 1
     runs = sessions.select("session_id", "started_at", *carry, last_k.alias("_last")).where(
         F.col("_last") >= 0)
     chunks = runs.select(
@@ -77,9 +77,13 @@ def order_slots(sessions: DataFrame, chunk: int = 10_000,
 
 
 def generate_orders(sessions: DataFrame, symbols: DataFrame, seed: int = 0,
-                    chunk: int = 10_000, carry: tuple[str, ...] = ()) -> DataFrame:
+                    chunk: int = 10_000, carry: tuple[str, ...] = (), count: int | None = None,
+                    each_symbol: bool = False) -> DataFrame:
     """Synthetic orders: `session_id, seq, t0, symbol, quantity, price, side`.
 
+    A run has orders for as long as its settings say, `count` orders, or with
+    `each_symbol` one for each entry of its symbol list, in the list's order.
+
     Symbols are uniform over the loaded list (repeats weigh more) for
     'index' runs and over the four-ticker preset for 'small' runs;
     quantity is 100..10000 in steps of 100; price is 5..10000 plus a
@@ -87,12 +91,16 @@ def generate_orders(sessions: DataFrame, symbols: DataFrame, seed: int = 0,
     """
     n_symbols = symbols.count()
     keys = (F.col("session_id"), F.col("seq"))
-    slots = order_slots(sessions, chunk, carry=("symbol_set", *carry))
+    number = None if count is None else F.lit(count)
+    if each_symbol:
+        number = F.when(F.col("symbol_set") == SMALL_SET, len(PRESET_SYMBOLS)).otherwise(n_symbols)
+    slots = order_slots(sessions, chunk, carry=("symbol_set", *carry), count=number)
+    place = (F.col("seq") - 1).cast("int")
     drawn = slots.select(
         "session_id", "seq", "t0", "symbol_set", *carry,
-        F.pmod(draw(seed, "symbol", *keys), F.lit(max(n_symbols, 1))).cast("int").alias("_idx"),
-        F.element_at(F.array(*[F.lit(s) for s in PRESET_SYMBOLS]),
-                     uniform_int(seed, "preset", 1, len(PRESET_SYMBOLS), *keys)).alias("_preset"),
+        (place if each_symbol else F.pmod(draw(seed, "symbol", *keys), F.lit(max(n_symbols, 1))).cast("int")).alias("_idx"),
+        F.get(F.array(*[F.lit(s) for s in PRESET_SYMBOLS]),
+              place if each_symbol else uniform_int(seed, "preset", 1, len(PRESET_SYMBOLS), *keys) - 1).alias("_preset"),
         (uniform_int(seed, "quantity", 1, 100, *keys) * 100).alias("quantity"),
         (uniform_int(seed, "price", 5, 10000, *keys).cast("decimal(18,2)")
          + uniform_int(seed, "cents", 0, 99, *keys).cast("decimal(18,2)") / 100)

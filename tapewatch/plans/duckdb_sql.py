@@ -626,6 +626,25 @@ SELECT shard_id, sequence_number, fixlog_session,
        fixlog_message
 FROM v WHERE rule IS NOT NULL"""
 
+ARCHIVE_BY_LOG_DATE_SQL = _DECODED_RECORDS + f""",
+once AS (SELECT DISTINCT ON (shard_id, sequence_number) *, CAST({log_time('fixlog_timestamp_raw')} AS DATE) AS log_date FROM decoded)
+SELECT log_date, COUNT(*) AS records, COUNT(*) FILTER (WHERE MessageType = 'NewOrderSingle') AS new_orders,
+       COUNT(DISTINCT fixlog_session) AS sessions, MIN(arrival_ts) AS first_arrival, MAX(arrival_ts) AS last_arrival
+FROM once GROUP BY log_date"""
+
+SHIPPING_AUDIT_SQL = _ENV + """,
+kept AS (SELECT DISTINCT path, line_number, value FROM fix_log_lines),
+parts AS (
+  SELECT *, split_part(value, ' ', 1) AS t, CASE WHEN strpos(value, ' ') > 0 THEN split_part(value, ' ', 2) END AS s,
+         CASE WHEN length(value) - length(replace(value, ' ', '')) >= 2
+              THEN substr(value, length(split_part(value, ' ', 1)) + length(split_part(value, ' ', 2)) + 3) END AS m
+  FROM kept
+)
+SELECT path, line_number, CASE WHEN m IN (SELECT fixlog_message FROM env WHERE fixlog_message IS NOT NULL) THEN 'altered' ELSE 'missing' END AS status, value
+FROM parts WHERE NOT EXISTS (
+  SELECT 1 FROM env e WHERE e.fixlog_timestamp IS NOT DISTINCT FROM t AND e.fixlog_session IS NOT DISTINCT FROM s
+                        AND e.fixlog_message IS NOT DISTINCT FROM m)"""
+
 ROUTE_FLOWS_SQL = r"""
 SELECT f.destination, l.path, l.line_number,
        CASE WHEN f.conversion = 'CSVTOJSON' THEN

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tapewatch.functions import tags
 from tapewatch.functions.globs import glob_to_regex
 from tapewatch.operators import (
-    alerts, blotter, decode, delivery, encode, flows, frames, lineage, logbook, market, outcomes, profile, rolling,
+    alerts, archive, blotter, decode, delivery, encode, flows, frames, lineage, logbook, market, outcomes, profile, rolling,
     stats, synth,
 )
-from tapewatch.session import read_table
+from tapewatch.session import fresh_work_dir, read_table
 from tapewatch.sources import records as rec
 from tapewatch.sources import symbols as symbols_src
 from tapewatch.sources.logs import lines_in_folder, split_envelope
@@ -384,6 +384,18 @@ def generate_orders(spark: SparkSession, tables_dir: str, seed: int = 0) -> Data
                                  load_symbols(spark, tables_dir), seed)
 
 
+def generate_orders_by_count(spark: SparkSession, tables_dir: str, seed: int = 0, count: int = 3) -> DataFrame:
+    """So many synthetic orders for every run, whatever its length."""
+    return synth.generate_orders(read_table(spark, tables_dir, "fix_sessions"),
+                                 symbols_src.load_symbols(read_table(spark, tables_dir, "tickers")), seed, count=count)
+
+
+def generate_orders_per_symbol(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """One synthetic order for each symbol of every run's list."""
+    return synth.generate_orders(read_table(spark, tables_dir, "fix_sessions"),
+                                 symbols_src.load_symbols(read_table(spark, tables_dir, "tickers")), seed, each_symbol=True)
+
+
 def generate_logs(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Synthetic FIX log lines for every listed run."""
     lines = synth.generate_logs(read_table(spark, tables_dir, "fix_sessions"),
@@ -393,6 +405,18 @@ def generate_logs(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
 
 # Shipping.
 
+def archive_by_log_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All records archived by log date: the archive's manifest."""
+    path = fresh_work_dir(spark, "archive")
+    archive.archive_decoded(_records(spark, tables_dir), path)
+    return archive.archive_manifest(archive.read_archive(spark, path))
+
+
+def shipping_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept log lines that never reached the stream, or reached it altered."""
+    return archive.shipping_audit(read_table(spark, tables_dir, "fix_log_lines"), _records(spark, tables_dir))
+
+
 def route_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log line sent to every flow whose pattern matches its file."""
     sent = flows.route(read_table(spark, tables_dir, "fix_log_lines"), read_table(spark, tables_dir, "shipper_flows"))

@@ -58,6 +58,8 @@ PAIRS = {
     "notional_per_minute": (q.notional_per_minute, sql.NOTIONAL_PER_MINUTE_SQL),
     "net_filled_by_symbol_day": (q.net_filled_by_symbol_day, sql.NET_FILLED_BY_SYMBOL_DAY_SQL),
     "validate_messages": (q.validate_messages, sql.VALIDATE_MESSAGES_SQL),
+    "archive_by_log_date": (q.archive_by_log_date, sql.ARCHIVE_BY_LOG_DATE_SQL),
+    "shipping_audit": (q.shipping_audit, sql.SHIPPING_AUDIT_SQL),
     "route_flows": (q.route_flows, sql.ROUTE_FLOWS_SQL),
     "session_symbol_concentration": (q.session_symbol_concentration,
                                      sql.SESSION_SYMBOL_CONCENTRATION_SQL),
