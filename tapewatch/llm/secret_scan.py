@@ -41,6 +41,8 @@ ENCODINGS = {
 #: p-values are told apart in steps of a factor of two to the power of 1/4.
 STEPS = 4
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Matches whose places are added up one by one; lists of these are then joined, as long lists are slow to append to.
+TOGETHER = 128
 
 
 def spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
@@ -49,7 +51,7 @@ def spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     gaps = F.split(text, pattern, -1)
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
+    none = F.array().cast(SPAN)
 
     def step(a: Column, m: Column) -> Column:
         start = a["at"] + m["gap"]
@@ -59,7 +61,15 @@ def spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0)
 
     rows = F.transform(F.arrays_zip(found.alias("f"), measured.alias("m"), F.slice(gaps, 1, F.size(found)).alias("g")),
                        lambda x: F.struct(F.length(x["g"]).alias("gap"), F.length(x["f"]).alias("size"), F.length(x["m"]).alias("measured")))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(rows, zero, step, lambda a: a["out"])).otherwise(F.array().cast(SPAN))
+
+    def placed(rows: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(1), F.size(rows), F.lit(TOGETHER)), lambda first: F.slice(rows, first, TOGETHER))
+        sized = F.transform(parts, lambda part: F.struct(part.alias("rows"), F.aggregate(part, F.lit(0), lambda a, m: a + m["gap"] + m["size"]).alias("length")))
+        starts = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        starts = F.aggregate(sized, starts, lambda a, part: F.struct((a["at"] + part["length"]).alias("at"), F.concat(a["all"], F.array(a["at"])).alias("all")), lambda a: a["all"])
+        return F.flatten(F.zip_with(parts, starts, lambda part, at: F.aggregate(part, F.struct(at.alias("at"), none.alias("out")), step, lambda a: a["out"])))
+
+    return F.when(F.regexp_like(text, F.lit(pattern)), let(rows, placed)).otherwise(none)
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -134,7 +144,8 @@ def tested(text: Column) -> Column:
     def infer(span: Column) -> Column:
         return let(F.substr(text, span["start"] + 1, span["end"] - span["start"]), lambda value: let(
             F.try_element_at(F.filter(alphabets, lambda own: F.call_function("translate", value, own, F.lit("")) == ""), F.lit(1)),
-            lambda alphabet: F.when(alphabet.isNotNull(), test(span, value, alphabet))))
+            # In shorter strings the tests would hardly find any order, so passing them would mean nothing.
+            lambda alphabet: F.when(2 * F.length(value) >= F.length(alphabet), test(span, value, alphabet))))
 
     return F.filter(F.transform(spans(text, CANDIDATE, KINDS.index("random")), infer), lambda x: x.isNotNull())
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -186,3 +187,13 @@ def test_archives_round_trip(spark):
 def test_the_dictionary_is_in_the_first_frame():
     content = warc.dictionary_frame(b"any bytes") + warc.BETWEEN.encode()
     assert content[:4] == bytes([0x5D, 0x2A, 0x4D, 0x18]) and list(warc.read_records(warc.BETWEEN.encode())) == []
+
+
+def test_many_secrets_take_linear_time_and_short_names_are_none(spark):
+    # Made-up credentials and names.
+    names = "user_profile_page_v2 http2-prior-knowledge-flag Boeing737-800NG-parts-list"
+    docs = spark.createDataFrame([(1, "token=abcdefgh " * 40_000), (2, names)], "doc_id long, text string")
+    started = time.monotonic()
+    found = {row.doc_id: row.secrets for row in secret_scan.find_secrets(docs).collect()}
+    assert time.monotonic() - started < 60
+    assert [(x.start, x.end) for x in found[1]] == [(15 * i, 15 * i + 14) for i in range(40_000)] and found[2] == []
