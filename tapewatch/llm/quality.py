@@ -4,6 +4,8 @@ isolation forest over them.
 Fixed rules reject a document that is plainly broken. The forest catches what
 no single rule does: it is grown on statistics of documents labelled good, and
 a document that random splits separate after few steps is unlike all of them.
+Splits fall anywhere that a labelled document lies, good or not, so that a
+statistic which all good documents share tells the others apart.
 The path length below which a document goes is set on labelled rows that the
 forest has not seen.
 """
@@ -87,11 +89,12 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
 
 
 def features(counts: np.ndarray) -> np.ndarray:
-    """Ratios that don't depend on a document's length, and its length."""
+    """Ratios that don't depend on a document's length, and its length. Roots
+    spread the small ratios, where most documents lie."""
     words, chars, symbols, same, again, lines, upper, digits = counts.astype(float).T
     some, any_char = np.maximum(words, 1), np.maximum(chars, 1)
-    return np.column_stack([np.log1p(words), chars / some, symbols / some, same / np.maximum(lines, 1),
-                            again / some, upper / any_char, digits / any_char])
+    ratios = [chars / some, symbols / some, symbols / any_char, same / np.maximum(lines, 1), again / some, upper / any_char, digits / any_char]
+    return np.column_stack([np.log1p(words), *map(np.sqrt, ratios)])
 
 
 def usual_path(n: np.ndarray | float) -> np.ndarray:
@@ -120,28 +123,31 @@ class Forest:
         return total / max(len(self.trees), 1)
 
 
-def grow_tree(rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+def grow_tree(rows: np.ndarray, low: np.ndarray, high: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """A tree over `rows` that splits the space from `low` to `high`, also where
+    no row lies: what falls there later ends at an early leaf."""
     depth_limit = int(np.ceil(np.log2(max(len(rows), 2))))
     nodes: list[list[float]] = [[-1, 0, 0, 0]]
-    todo = [(0, rows, 0)]
+    todo = [(0, rows, low, high, 0)]
     while todo:
-        node, own, depth = todo.pop()
-        low, high = own.min(0), own.max(0)
+        node, own, low, high, depth = todo.pop()
         varied = np.flatnonzero(high > low)
-        if depth >= depth_limit or not len(varied):
+        if depth >= depth_limit or len(own) < 2 or not len(varied):
             nodes[node][3] = depth + float(usual_path(len(own)))
             continue
         feature = int(rng.choice(varied))
         split = float(rng.uniform(low[feature], high[feature]))
         right = own[:, feature] > split
         nodes[node][:3] = [feature, split, len(nodes)]
-        todo += [(len(nodes), own[~right], depth + 1), (len(nodes) + 1, own[right], depth + 1)]
+        below, above = high.copy(), low.copy()
+        below[feature] = above[feature] = split
+        todo += [(len(nodes), own[~right], low, below, depth + 1), (len(nodes) + 1, own[right], above, high, depth + 1)]
         nodes += [[-1, 0, 0, 0], [-1, 0, 0, 0]]
     table = np.array(nodes)
     return table[:, 0].astype(np.int64), table[:, 1], table[:, 2].astype(np.int64), table[:, 3]
 
 
-def fit_forest(counts: np.ndarray, good: np.ndarray, trees: int = 128, rows_per_tree: int = 256,
+def fit_forest(counts: np.ndarray, good: np.ndarray, trees: int = 128, rows_per_tree: int = 512,
                clean_weight: float = 20.0, seed: int = 7) -> Forest:
     """Grow the forest on half of the good rows; set the threshold on the other
     rows, where losing a good document costs `clean_weight` times keeping a bad
@@ -153,7 +159,8 @@ def fit_forest(counts: np.ndarray, good: np.ndarray, trees: int = 128, rows_per_
     clean = rows[good & half]
     if len(clean) < 2:
         return Forest([])
-    forest = Forest([grow_tree(clean[rng.choice(len(clean), min(rows_per_tree, len(clean)), replace=False)], rng) for _ in range(trees)])
+    low, high = rows.min(0), rows.max(0)
+    forest = Forest([grow_tree(clean[rng.choice(len(clean), min(rows_per_tree, len(clean)), replace=False)], low, high, rng) for _ in range(trees)])
     paths, bad = forest.path_lengths(rows[~(good & half)]), ~good[~(good & half)]
     if not bad.any() or bad.all():
         forest.threshold = 0.0

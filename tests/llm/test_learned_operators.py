@@ -44,6 +44,19 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.judge_documents(docs.where("false"), labels).count() == 0
 
 
+def test_forest_rejects_held_out_noise_that_passes_the_base_rules():
+    rng = random.Random(21)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(30, 300))) for _ in range(1200)]
+    texts += [" ".join(word + rng.choice(marks) for word in rng.choices(words, k=100)) for marks in (["", " |"], ["%%", "$$$"]) for _ in range(60)]
+    counts, good = quality.count_statistics(texts), np.arange(len(texts)) < 1200
+    assert not quality.base_failed(counts).any()
+    learned = np.arange(len(texts)) % 2 == 0
+    forest = quality.fit_forest(counts[learned], good[learned])
+    rejected = forest.path_lengths(quality.features(counts[~learned])) < forest.threshold
+    assert rejected[~good[~learned]].mean() >= 0.9 and rejected[good[~learned]].mean() <= 0.02
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(3)
     texts = [toxicity.word_counts(prose(rng) + " fool" * rng.randint(0, 3) + " jerkish" * rng.randint(0, 2)) for _ in range(300)]
