@@ -17,6 +17,8 @@ from tapewatch.sources.logs import file_name, split_fields
 # Bytes the generator adds to each message when it counts a line.
 COUNTED_LINE_OVERHEAD = 28
 ROTATED_PREFIX = "fix.log.__"
+SESSION_COLUMNS = ("session", "start_time", "end_time", "total_msgs", "total_seconds", "msgs_per_sec",
+                   "total_bytes", "file_bytes", "avg_msg_size")
 
 
 def with_rates(df: DataFrame) -> DataFrame:
@@ -29,20 +31,22 @@ def with_rates(df: DataFrame) -> DataFrame:
         F.col("total_msgs") > 0, F.col("total_bytes") / F.col("total_msgs")))
 
 
-def session_stats(bound: DataFrame) -> DataFrame:
-    """Per session text: time range, messages, duration, rate and sizes."""
+def session_totals(bound: DataFrame) -> DataFrame:
+    """Per session text: time range, messages and sizes, of a table or a stream."""
     rows = bound.where(F.col("fixlog_session").isNotNull() & F.col("fixlog_message").isNotNull())
     line = F.concat_ws(" ", F.coalesce(F.col("fixlog_timestamp"), F.lit("")),
                        F.col("fixlog_session"), F.col("fixlog_message"))
     t = parse_log_time("fixlog_timestamp")
-    stats = rows.groupBy(F.col("fixlog_session").alias("session")).agg(
+    return rows.groupBy(F.col("fixlog_session").alias("session")).agg(
         F.min(t).alias("start_time"), F.max(t).alias("end_time"),
         F.count("*").alias("total_msgs"),
         F.sum(F.length("fixlog_message") + COUNTED_LINE_OVERHEAD).cast("long").alias("total_bytes"),
         F.sum(F.octet_length(line) + 1).cast("long").alias("file_bytes"))
-    return with_rates(stats).select(
-        "session", "start_time", "end_time", "total_msgs", "total_seconds", "msgs_per_sec",
-        "total_bytes", "file_bytes", "avg_msg_size")
+
+
+def session_stats(bound: DataFrame) -> DataFrame:
+    """Per session text: its totals, duration, rate and mean size."""
+    return with_rates(session_totals(bound)).select(*SESSION_COLUMNS)
 
 
 def file_session_stats(lines: DataFrame) -> DataFrame:

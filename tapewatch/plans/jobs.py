@@ -14,14 +14,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapewatch.operators import alerts, blotter, decode, delivery, encode, flows, logbook, market, outcomes
 from tapewatch.operators import synth
 from tapewatch.sources import records as rec
 from tapewatch.sources import symbols as sym
+from tapewatch.sources.folders import folder_exists
 from tapewatch.sources.logs import read_log_files, split_envelope
 from tapewatch.sources.sinks import append_table, overwrite_table, write_session_files
 
+UPSERTED_SCHEMA = T.StructType([
+    T.StructField("shard_id", T.StringType()), T.StructField("sequence_number", T.LongType()),
+    *decode.DECODED_SCHEMA, T.StructField("sequence_range", T.LongType())])
+
 
 def _run_folder(table: str, run_id: str) -> str:
     return f"{table.rstrip('/')}/run_id={run_id}"
@@ -86,23 +92,39 @@ def quarantine_job(spark: SparkSession, records_path: str, quarantine_sink: str)
     append_table(rec.quarantine_records(rec.read_records(spark, records_path)), quarantine_sink)
 
 
-def upsert_decoded(spark: SparkSession, records: DataFrame, table: str) -> None:
+def upsert_decoded(spark: SparkSession, records: DataFrame, table: str, range_bits: int = 45) -> None:
     """Upsert a batch of records into the decoded table keyed by
     (shard_id, sequence_number): keys already present are left as they
     are, new keys are inserted once, so replays and overlaps add nothing.
 
     Rows sharing a key are copies, so inserting only absent keys is the
-    whole upsert; the anti-join reads only the table's key columns.
+    whole upsert. The table has a folder for each range of 2**`range_bits`
+    sequence numbers, and only keys of the batch's own ranges are read. As
+    sequence numbers rise with time, a range should hold some hours of records.
     """
     fresh = decode.decode_records(records, keep=("shard_id", "sequence_number"))
     fresh = fresh.dropDuplicates(["shard_id", "sequence_number"])
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        existing = spark.read.parquet(table).select("shard_id", "sequence_number")
-        fresh = fresh.join(existing, ["shard_id", "sequence_number"], "left_anti")
-    append_table(fresh, table)
+    sequence_range = F.shiftright("sequence_number", range_bits).alias("sequence_range")
+    if folder_exists(spark, table):
+        ranges = [row[0] for row in records.select(sequence_range).distinct().collect()]
+        existing = keys_in_ranges(read_upserted(spark, table), ranges)
+        fresh = fresh.join(existing, fresh.shard_id.eqNullSafe(existing.shard) & fresh.sequence_number.eqNullSafe(existing.number), "left_anti")
+    # Rows of one range meet in few tasks, so a batch adds few files to each folder.
+    placed = fresh.select("*", sequence_range).repartition("sequence_range", F.pmod(F.xxhash64("sequence_number"), F.lit(8)))
+    placed.write.mode("append").partitionBy("sequence_range").parquet(table)
+
+
+def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """The decoded table that `upsert_decoded` keeps; a filter on `sequence_range` reads only those folders."""
+    return spark.read.schema(UPSERTED_SCHEMA).parquet(table)
+
+
+def keys_in_ranges(upserted: DataFrame, ranges: list[int | None]) -> DataFrame:
+    """Keys of the table's rows in some ranges, as `shard`, `number`."""
+    wanted = F.col("sequence_range").isin([x for x in ranges if x is not None])
+    if None in ranges:
+        wanted |= F.col("sequence_range").isNull()
+    return upserted.where(wanted).select(F.col("shard_id").alias("shard"), F.col("sequence_number").alias("number"))
 
 
 def write_symbols(spark: SparkSession, lines: DataFrame, out: str) -> None:

@@ -18,6 +18,7 @@ from tapewatch.operators import (
     alerts, archive, blotter, decode, delivery, encode, flows, frames, lineage, logbook, market, outcomes, profile, rolling,
     stats, synth,
 )
+from tapewatch.plans import jobs
 from tapewatch.session import fresh_work_dir, read_table
 from tapewatch.sources import records as rec
 from tapewatch.sources import symbols as symbols_src
@@ -245,8 +246,9 @@ def late_records(spark: SparkSession, tables_dir: str, bound_ms: int = 60_000) -
 
 def upsert_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded table after upserting every record by its stream key."""
-    decoded = _decoded(spark, tables_dir, keep=("shard_id", "sequence_number"))
-    return decoded.dropDuplicates(["shard_id", "sequence_number"])
+    table = fresh_work_dir(spark, "upsert_decoded")
+    jobs.upsert_decoded(spark, _records(spark, tables_dir), table)
+    return jobs.read_upserted(spark, table).drop("sequence_range")
 
 
 # Sessions, files and logs.

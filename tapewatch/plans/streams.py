@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.session import fresh_work_dir, read_table
-from tapewatch.streaming import logs, pumps
+from tapewatch.sources.folders import make_dirs
+from tapewatch.streaming import logs, pumps, sessions
 from tapewatch.streaming.rolling import END_OF_INPUT_TIME, end_of_input_marker
 
 FAST_TRIGGER = "100 milliseconds"
@@ -27,13 +28,6 @@ def records_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/fix_records.parquet*"
 
 
-def make_dirs(spark: SparkSession, folder: str) -> None:
-    """Create a folder on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
-
-
 def _run(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
@@ -139,9 +133,9 @@ def stream_notional_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session-statistics pump replayed: its current table."""
     p = _layout(spark, "stream_session_stats")
-    _run(pumps.start_session_stats(spark, records_path(tables_dir), p["sink"], p["checkpoint"],
-                                   available_now=True))
-    return pumps.read_session_stats(spark, p["sink"])
+    records = pumps.read_record_stream(spark, records_path(tables_dir))
+    _run(sessions.start_session_stats(spark, records, p["sink"], p["checkpoint"], available_now=True))
+    return sessions.read_session_stats(spark, p["sink"])
 
 
 def _delivered(spark: SparkSession, tables_dir: str, flows: DataFrame, name: str, n_shards: int) -> DataFrame:

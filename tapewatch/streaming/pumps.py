@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.operators import decode, stats
+from tapewatch.operators import decode
 from tapewatch.operators.alerts import ALERT_LIMIT, alerts_from_rolling
-from tapewatch.functions.times import parse_log_time, to_minute
+from tapewatch.functions.times import to_minute
 from tapewatch.operators.delivery import RECORD_COLUMNS, RECORD_KEY
 from tapewatch.sources import records as rec
 from tapewatch.streaming.rolling import rocksdb_state, rolling_gross_stream, watermark_time
@@ -209,44 +209,3 @@ def start_minute_buckets(spark: SparkSession, records_folder: str, sink: str,
     # lateness behind it), so it is never emitted; filtering it here would
     # be pushed below the aggregation and stop it moving the watermark.
     return _start(minute_buckets_stream(orders), sink, checkpoint, trigger, available_now)
-
-
-def start_session_stats(spark: SparkSession, records_folder: str, sink: str, checkpoint: str,
-                        trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
-                        name_glob: str | None = None) -> StreamingQuery:
-    """Per-session statistics kept current in state and written out in
-    full each micro-batch (complete mode, one row per session)."""
-    records = read_record_stream(spark, records_folder, name_glob)
-    bound = rec.bind_envelopes(records).where(
-        "is_object AND fixlog_session IS NOT NULL AND fixlog_message IS NOT NULL")
-    line = F.concat_ws(" ", F.coalesce(F.col("fixlog_timestamp"), F.lit("")),
-                       F.col("fixlog_session"), F.col("fixlog_message"))
-    t = parse_log_time("fixlog_timestamp")
-    agg = bound.groupBy(F.col("fixlog_session").alias("session")).agg(
-        F.min(t).alias("start_time"), F.max(t).alias("end_time"),
-        F.count("*").alias("total_msgs"),
-        F.sum(F.length("fixlog_message") + stats.COUNTED_LINE_OVERHEAD).cast("long")
-        .alias("total_bytes"),
-        F.sum(F.octet_length(line) + 1).cast("long").alias("file_bytes"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole current table; each batch
-        # replaces the sink folder for its id, so a replay rewrites the same
-        # content and readers take the newest committed batch.
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def read_session_stats(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest committed statistics table of a session-stats sink."""
-    tables = spark.read.parquet(sink)
-    latest = tables.agg(F.max("batch_id")).collect()[0][0]
-    current = tables.where(F.col("batch_id") == latest).drop("batch_id")
-    return stats.with_rates(current).select(
-        "session", "start_time", "end_time", "total_msgs", "total_seconds", "msgs_per_sec",
-        "total_bytes", "file_bytes", "avg_msg_size")

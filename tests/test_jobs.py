@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import diff
+from tapewatch.operators import decode
 from tapewatch.plans import jobs
 from tapewatch.plans import queries as q
 from tapewatch.sources.logs import read_log_files
@@ -68,8 +69,27 @@ def test_upsert_is_idempotent(spark, odd, scratch):
     table = f"{scratch}/decoded"
     for batch in (first, records, second, first):
         jobs.upsert_decoded(spark, batch, table)
-    got = [tuple(r) for r in spark.read.parquet(table).collect()]
-    assert diff(got, [tuple(r) for r in q.upsert_decoded(spark, odd).collect()]) == ""
+    got = [tuple(r) for r in jobs.read_upserted(spark, table).drop("sequence_range").collect()]
+    once = decode.decode_records(records, keep=("shard_id", "sequence_number")).dropDuplicates(["shard_id", "sequence_number"])
+    columns = ["shard_id", "sequence_number", *decode.DECODED_SCHEMA.names]
+    assert diff(got, [tuple(r) for r in once.select(*columns).collect()]) == ""
+
+
+def test_upsert_reads_only_the_ranges_of_its_batch(spark, scratch):
+    # Records made up for the test; one has no sequence number.
+    def batch(*numbers):
+        return spark.createDataFrame([(n, "s", "k", None, '{"fixlog_message": "35=D|"}') for n in numbers],
+                                     "sequence_number long, shard_id string, partition_key string, arrival_ts timestamp_ntz, data string")
+
+    table = f"{scratch}/decoded"
+    for numbers in ((1, 2, 40, 41, None), (2, 3, None, None), (40, 90), (-5, -5), (-5,)):
+        jobs.upsert_decoded(spark, batch(*numbers), table, range_bits=4)
+    upserted = jobs.read_upserted(spark, table)
+    rows = {(r.sequence_range, r.sequence_number) for r in upserted.collect()}
+    assert upserted.count() == len(rows) == 8
+    assert rows == {(0, 1), (0, 2), (0, 3), (2, 40), (2, 41), (5, 90), (-1, -5), (None, None)}
+    read = jobs.keys_in_ranges(upserted, [2, None]).select(F.input_file_name()).distinct().collect()
+    assert {r[0].split("sequence_range=")[1].split("/")[0] for r in read} == {"2", "__HIVE_DEFAULT_PARTITION__"}
 
 
 def test_session_files_are_ordered_and_colon_free(spark, sf001, scratch):

@@ -13,8 +13,9 @@ from compare import diff
 from tapewatch.operators.rolling import rolling_gross
 from tapewatch.plans import queries as q
 from tapewatch.plans.streams import end_input, make_dirs
+from tapewatch.sources.folders import finished_folders
 from tapewatch.sources.records import read_records
-from tapewatch.streaming import logs, pumps
+from tapewatch.streaming import logs, pumps, sessions
 from tapewatch.streaming.rolling import rocksdb_state, rolling_gross_stream
 
 
@@ -156,8 +157,8 @@ def test_session_stats_and_minute_buckets_survive_restart(spark, odd, scratch):
     fast = "100 milliseconds"
 
     def start():
-        return [pumps.start_session_stats(spark, source, f"{scratch}/stats", f"{scratch}/ck1",
-                                          trigger=fast, name_glob="*.parquet"),
+        return [sessions.start_session_stats(spark, pumps.read_record_stream(spark, source, "*.parquet"), f"{scratch}/stats",
+                                             f"{scratch}/ck1", trigger=fast),
                 pumps.start_minute_buckets(spark, source, f"{scratch}/minutes", markers,
                                            f"{scratch}/ck2", trigger=fast, name_glob="*.parquet")]
 
@@ -173,7 +174,7 @@ def test_session_stats_and_minute_buckets_survive_restart(spark, odd, scratch):
     _wait_flushed(minutes_q)
     stats_q.stop()
     minutes_q.stop()
-    stats = [tuple(r) for r in pumps.read_session_stats(spark, f"{scratch}/stats").collect()]
+    stats = [tuple(r) for r in sessions.read_session_stats(spark, f"{scratch}/stats").collect()]
     assert diff(stats, [tuple(r) for r in q.session_stats(spark, odd).collect()]) == ""
     minutes = spark.read.parquet(f"{scratch}/minutes")
     expected = q.notional_per_minute(spark, odd)
@@ -181,6 +182,33 @@ def test_session_stats_and_minute_buckets_survive_restart(spark, odd, scratch):
                 [tuple(r) for r in expected.collect()]) == ""
 
 
+def test_a_trigger_writes_only_the_sessions_it_changed(spark, scratch):
+    # Records made up for the test: batch n has a message of session n and one of a session that all batches have.
+    source, sink = f"{scratch}/source", f"{scratch}/stats"
+    make_dirs(spark, source)
+    schema = "sequence_number long, shard_id string, partition_key string, arrival_ts timestamp_ntz, data string"
+
+    def feed(batches):
+        records = pumps.read_record_stream(spark, source, "*.parquet")
+        query = sessions.start_session_stats(spark, records, sink, f"{scratch}/ck", trigger="100 milliseconds", merge_every=3)
+        for n in batches:
+            rows = [(n, "s", "k", None, f'{{"fixlog_session": "{who}", "fixlog_message": "35=D|"}}') for who in (f"own{n}", "shared")]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+            query.processAllAvailable()
+        query.stop()
+
+    feed(range(8))
+    changed, merged = (finished_folders(spark, f"{sink}/{kind}") for kind in ("changed", "merged"))
+    assert set(changed) == {"3", "4", "5", "6", "7"} and set(merged) == {"2", "5"}
+    assert {r.session for r in spark.read.parquet(changed["7"]).collect()} == {"own7", "shared"}
+    feed(range(8, 10))
+    counts = {r.session: r.total_msgs for r in sessions.read_session_stats(spark, sink).collect()}
+    assert counts == {"shared": 10} | {f"own{n}": 1 for n in range(10)}
+    again = sessions.current_totals(spark, sink, merging=8)
+    assert {r.session: r.total_msgs for r in again.collect()} == counts
+    assert sessions.read_session_stats(spark, f"{scratch}/nothing").count() == 0
+
+
 # Orders made up for the test.
 ORDERS = [("A", 100, "10.00", "2024-03-01 09:59:30"), ("A", None, None, "2024-03-01 10:00:29.999"), ("A", 300, "0.01", "2024-03-01 10:00:30"),
           ("A", 300, "0.01", "2024-03-01 10:00:30"), (None, None, None, "2024-03-01 10:00:00"), (None, 7, "1.00", "2024-03-01 10:00:01"), ("B", 5, None, "2024-03-01 10:00:00"),
