@@ -1,9 +1,9 @@
 """Language of a text by compression: a text is shortest when encoded with a
 dictionary of its own language.
 
-Each language's dictionary is raw text of that language. A document is reduced
-to its words in lower case, each word once, and encoded with every dictionary in
-pieces of a few kilobytes, so that long texts lean on the dictionary throughout.
+Each language's dictionary is raw text of that language. The words of a whole
+document, in lower case, are encoded with every dictionary in pieces of a few
+kilobytes, so that long texts lean on the dictionary throughout.
 """
 
 from __future__ import annotations
@@ -30,18 +30,18 @@ def words_of(text: str) -> list[bytes]:
 
 
 def learn_dictionaries(docs: DataFrame, texts_per_language: int = 200, dictionary_bytes: int = 64 << 10,
-                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
+                       text_characters: int = 2000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Raw dictionaries of at most `dictionary_bytes`, from about
-    `texts_per_language` texts of each language, of which 2,000 characters from
+    `texts_per_language` texts of each language, of which `text_characters` from
     a place set by the id's hash are used. Rows without text or language teach
     nothing."""
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     steps = 1 << 30
     shares = known.groupBy(lang_col).agg(F.least(F.lit(1.0), texts_per_language / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64(F.lit(1), id_col), F.greatest(F.length(text_col) - 2000, F.lit(1))).cast("int") + 1
+    place = F.pmod(F.xxhash64(F.lit(1), id_col), F.greatest(F.length(text_col) - text_characters, F.lit(1))).cast("int") + 1
     some = (known.join(F.broadcast(shares), lang_col)
             .where(F.pmod(F.xxhash64(F.lit(0), id_col, text_col), F.lit(steps)) < F.col("share") * steps)
-            .select(lang_col, F.substr(text_col, place, F.lit(2000)).alias("part"), F.xxhash64(text_col).alias("at"))
+            .select(lang_col, F.substr(text_col, place, F.lit(text_characters)).alias("part"), F.xxhash64(text_col).alias("at"))
             .dropDuplicates([lang_col, "at"]).orderBy(lang_col, "at").toPandas())
     out = {}
     for lang, parts in some.groupby(lang_col)["part"]:
@@ -69,7 +69,7 @@ def language(dictionaries: dict[str, bytes], text_col: str = "text", level: int
                     if not text or not langs or not any(map(str.isalpha, text)):
                         out.append(("und", 0.0, False))
                         continue
-                    words = b" ".join(dict.fromkeys(words_of(text)))
+                    words = b" ".join(words_of(text))
                     pieces = [words[at : at + PIECE_BYTES] for at in range(0, len(words), PIECE_BYTES)]
                     sizes = np.array([sum(len(encode(piece)) for piece in pieces) for encode in encoders], float)
                     best = int(sizes.argmin())

@@ -23,9 +23,9 @@ from tapewatch.llm.binary_files import read_binary, write_binary
 from tapewatch.llm.work import hashed_sample
 from tapewatch.session import fresh_work_dir
 
-#: Skippable frames: one that holds the dictionary, and an empty one that stands between records.
+#: Skippable frames: one that holds the dictionary, and an empty one that ends a file.
 DICTIONARY_MAGIC = 0x184D2A5D
-BETWEEN = "P*M\x18\x00\x00\x00\x00"
+FILE_END = "P*M\x18\x00\x00\x00\x00"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -79,10 +79,10 @@ def read_records(content: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def train_dictionary(pages: DataFrame, rows: int, size: int, date: str) -> bytes:
-    """From about `rows` pages, chosen by a hash of their ids, of at most 128 KB
-    each. No dictionary if they are too few or too small to train one."""
-    some = hashed_sample(pages, "page_id", rows).where(F.length("html") <= 1 << 17).select("page_id", "url", "html").collect()
+def train_dictionary(pages: DataFrame, rows: int, size: int, date: str, characters: int = 1 << 17) -> bytes:
+    """From about `rows` pages, chosen by a hash of their ids, with at most
+    `characters` of each. No dictionary if they are too few or too small to train one."""
+    some = hashed_sample(pages, "page_id", rows).select("page_id", "url", F.substring("html", 1, characters).alias("html")).collect()
     samples = []
     for row in some:
         payload = row.html.encode("utf-8", "replace")
@@ -94,8 +94,9 @@ def train_dictionary(pages: DataFrame, rows: int, size: int, date: str) -> bytes
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", sample_rows: int = 1000,
-                   dictionary_bytes: int = 64 << 10, level: int = 6) -> None:
-    """Write a record for each page (`page_id`, `url`, `html`) to archives in `path`.
+                   dictionary_bytes: int = 64 << 10, level: int = 6, file_bytes: int = 32 << 20) -> None:
+    """Write a record for each page (`page_id`, `url`, `html`) to archives in
+    `path`. A file ends with the record that takes it to `file_bytes`.
 
     Of pages with equal payloads the one with the largest id is the response
     and the others revisit it; rows that repeat that id are responses too. A
@@ -115,7 +116,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         encoder = zstandard.ZstdCompressor(level, dict_data=known)
-        part, size = ([dictionary_frame(dictionary)] if dictionary else []), 0
+        head = dictionary_frame(dictionary) if dictionary else b""
+        part, size = [head], len(head)
         for batch in batches:
             for page_id, url, sha1, length, refers_to, html in zip(*batch.columns, strict=True):
                 payload = html.as_py()
@@ -123,12 +125,13 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
                 record = page_record(page_id.as_py(), url.as_py(), None if payload is None else payload.encode(), refers_to.as_py(), digest, length.as_py(), date)
                 part.append(encoder.compress(record))
                 size += len(part[-1])
-                if size > 1 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], names=["frame"])
-                    part, size = [], 0
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], names=["frame"])
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(part)], pa.binary())], names=["archive"])
+                    part, size = [head], len(head)
+        if len(part) > 1:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(part)], pa.binary())], names=["archive"])
 
-    write_binary(joined.mapInArrow(records, "frame binary"), path, BETWEEN)
+    write_binary(joined.mapInArrow(records, "archive binary"), path, FILE_END, rows_per_file=1)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+import random
 import time
 import zlib
 from collections import defaultdict
@@ -184,9 +185,20 @@ def test_archives_round_trip(spark):
     assert warc.archive_round_trip(docs.where("false")).count() == 0
 
 
+def test_archive_files_are_bounded_and_each_has_the_dictionary(spark):
+    rng = random.Random(9)
+    pages = [(i, "u", "<html><body>shared start of all pages " + "".join(rng.choices("abcdefghij", k=3000))) for i in range(200)]
+    path = fresh_work_dir(spark, "test-warc-files")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, dictionary_bytes=4096, file_bytes=40_000)
+    files = [bytes(row.content) for row in spark.read.format("binaryFile").load(path).collect()]
+    assert len(files) >= 5 and max(map(len, files)) < 45_000
+    assert {file[:4] for file in files} == {bytes([0x5D, 0x2A, 0x4D, 0x18])}
+    assert {row.page_id: row.payload.decode() for row in warc.read_archives(spark, path).collect()} == {page_id: html for page_id, _, html in pages}
+
+
 def test_the_dictionary_is_in_the_first_frame():
-    content = warc.dictionary_frame(b"any bytes") + warc.BETWEEN.encode()
-    assert content[:4] == bytes([0x5D, 0x2A, 0x4D, 0x18]) and list(warc.read_records(warc.BETWEEN.encode())) == []
+    content = warc.dictionary_frame(b"any bytes") + warc.FILE_END.encode()
+    assert content[:4] == bytes([0x5D, 0x2A, 0x4D, 0x18]) and list(warc.read_records(warc.FILE_END.encode())) == []
 
 
 def test_many_secrets_take_linear_time_and_short_names_are_none(spark):
