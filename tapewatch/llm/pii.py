@@ -11,6 +11,7 @@ then applied again until it doesn't, which keeps it one to one.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -35,6 +36,8 @@ AMERICAN = re.compile(r"[2-9]\d{2}[2-9]\d{6}")
 PATTERNS = {
     "email": r"(?<![\w.+%-])[A-Za-z0-9À-ɏ][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
+    "ipv6": r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:]|\.\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{10,15}(?!\w)|(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?![\w]|-\d)|(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w]|-\d))"
@@ -43,7 +46,7 @@ PATTERNS = {
 }
 KINDS = tuple(PATTERNS)
 #: Cheap signs without which a text has none of a kind's values.
-SIGNS = {"email": "@", "ssn": "-", "ip": "."}
+SIGNS = {"email": "@", "ssn": "-", "ip": ".", "ipv6": ":"}
 #: Vowels and consonants by script; a letter is replaced by one of its own row.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæèéêëìíîïòóôöõøùúûü", "çñßšžčřðþł", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 ROW = {letter: row for row in ALPHABETS for letter in row}
@@ -129,6 +132,56 @@ def luhn_valid(digits: str) -> bool:
     return sum(x - 9 if x > 9 else x for x in doubled) % 10 == 0
 
 
+def iban_rest(account: str) -> int:
+    """An account number's remainder by 97; that of a valid one is 1."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def confirmed(kind: str, value: str) -> str:
+    """The part of a match, from its start, that is a value of its kind; empty if
+    none is. Capitals behind an account number may look like more of it."""
+    if kind == "iban":
+        while len(value) > 14 and iban_rest(value.replace(" ", "")) != 1:
+            value = value.rpartition(" ")[0]
+        return value if len(value) > 14 else ""
+    if kind == "ipv6":
+        try:
+            groups = address_groups(value)
+        except ValueError:  # a time of day, for one
+            return ""
+        return value if any(groups[:7]) and any(groups[1:]) and re.search(r"\d", value) else ""
+    return value
+
+
+def address_groups(value: str) -> list[int]:
+    """The eight numbers of an IPv6 address."""
+    return [int(x, 16) for x in ipaddress.IPv6Address(value).exploded.split(":")]
+
+
+def replace_address(value: str, key: bytes) -> str:
+    """An IPv6 address of the same kind of network, with zeros in the same places."""
+    groups = address_groups(value)
+    places = [at for at in range(1, 8) if groups[at]]
+    number = 0
+    for at in places:
+        number = number * 65535 + groups[at] - 1
+    number = permuted(number, 65535 ** len(places), key, f"v6{groups[0]:x}.{sum(1 << at for at in places):x}")
+    for at in reversed(places):
+        number, rest = divmod(number, 65535)
+        groups[at] = rest + 1
+    new = ":".join(f"{x:x}" for x in groups)
+    new = str(ipaddress.IPv6Address(new)) if "::" in value else new
+    return new.upper() if value != value.lower() else new
+
+
+def replace_account(value: str, key: bytes) -> str:
+    """A valid account number of the same country and form."""
+    account = value.replace(" ", "")
+    own = replace_characters(account[4:], key, "iban")
+    some = iter(f"{account[:2]}{98 - iban_rest(account[:2] + '00' + own):02}{own}")
+    return "".join(c if c == " " else next(some) for c in value)
+
+
 def same_digits_form(value: str, digits: str) -> str:
     """`value` with its digits replaced in order."""
     some = iter(digits)
@@ -152,6 +205,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         public = lambda n: not fixed and 0 < n >> 24 and not any(tuple(n.to_bytes(4, "big")[: len(x)]) == x for x in ranges) or fixed
         new = permuted(number, 256 ** (4 - fixed), key, f"ip{'.'.join(map(str, octets[:fixed]))}", lambda n: bool(public(n)))
         return ".".join(map(str, [*octets[:fixed], *new.to_bytes(4 - fixed, "big")]))
+    if kind == "ipv6":
+        return replace_address(value, key)
+    if kind == "iban":
+        return replace_account(value, key)
     if kind == "name":
         title, _, name = value.partition(" ")
         return f"{title} {''.join(x if x in ' -' else replace_name(x, key) for x in re.split('([ -])', name))}"
@@ -184,9 +241,9 @@ class Replacer:
         found = []
         digits = re.search(r"\d[\d .()-]{5}", text) is not None
         for kind, pattern in self.patterns.items():
-            if kind in ("card", "ssn", "phone", "ip") and not digits or SIGNS.get(kind, "") not in text:
+            if kind in ("card", "ssn", "phone", "ip", "iban") and not digits or SIGNS.get(kind, "") not in text:
                 continue
-            found += [(*m.span(), kind) for m in pattern.finditer(text)]
+            found += [(m.start(), m.start() + len(value), kind) for m in pattern.finditer(text) if (value := confirmed(kind, m[0]))]
         out, reached = [], 0
         for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1], KINDS.index(x[2]))):
             if start >= reached:

@@ -129,6 +129,30 @@ def test_a_phone_number_has_one_surrogate_in_all_forms():
         assert replace(text) == (text, [])
 
 
+# Account numbers and addresses below are the usual published examples.
+def test_account_numbers_stay_valid_and_keep_country_and_form():
+    replace = pii.Replacer(b"key").replace
+    for account in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "AT61 1904 3002 3457 3201"):
+        new, found = replace(f"Pay to {account} BANK today")
+        (start, end, kind), = found
+        value = new[start:end]
+        assert kind == "iban" and value != account and value[:2] == account[:2] and pii.iban_rest(value.replace(" ", "")) == 1
+        assert new == f"Pay to {value} BANK today" and [c == " " for c in value] == [c == " " for c in account]
+        assert replace(account.replace(" ", ""))[0] == value.replace(" ", "")
+    assert replace("Pay to DE88 3704 0044 0532 XY") == ("Pay to DE88 3704 0044 0532 XY", [])
+
+
+def test_ipv6_addresses_keep_their_network_and_zeros():
+    replace = pii.Replacer(b"key").replace
+    new, found = replace("from 2001:db8::8a2e:370:7334, 2001:0DB8:0:0:0:8A2E:370:7334 and fe80::1.")
+    values = [new[a:b] for a, b, _ in found]
+    assert [x[2] for x in found] == ["ipv6"] * 3 and "7334" not in new and values[0].startswith("2001:") and values[2].startswith("fe80::")
+    assert pii.address_groups(values[0]) == pii.address_groups(values[1]) and pii.address_groups(values[0])[2:5] == [0, 0, 0]
+    assert len({pii.surrogate("ipv6", f"fe80::{i:x}", b"key") for i in range(1, 2000)}) == 1999
+    for text in ("at 10:30:15", "std::vector a::b", "::1 and ::", "12:34:56:78:9a:bc"):
+        assert replace(text) == (text, [])
+
+
 def test_later_mentions_of_a_name_need_no_title():
     text = "Mrs Anna Berg met Bob. Anna Berg left in Berg's car; Bergen is far."
     new, found = pii.Replacer(b"key").replace(text)
